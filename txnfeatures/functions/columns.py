@@ -208,30 +208,27 @@ def category_for(name: str) -> str:
 
 
 def keyed_join(df: DataFrame, table: DataFrame, keys: list[str], defaults: dict[str, Column] | None = None,
-               keyed_only: Column | None = None, on_keyed=None) -> DataFrame:
-    """Left-join a lookup keyed by ``keys``, keeping rows with a null key out of the shuffle.
-
-    Rows whose key is null would all hash to one partition. They cannot match,
-    so they skip the join and get ``defaults`` (typed nulls otherwise) directly.
-    ``keyed_only`` extends the skip condition; ``on_keyed`` post-processes the
-    joined rows (for example a window over the join's partitioning).
+               on_keyed=None, salt_buckets: int = 1024) -> DataFrame:
+    """Left-join a lookup keyed by ``keys`` without sending null-key rows to one task.
+
+    Rows with a null key cannot match, but hash partitioning would put them
+    all in one partition. A salt column joins the keys: 0 for keyed rows, a
+    hashed value in 1..salt_buckets for the others, and 0 on every lookup row.
+    Null-key rows spread over many partitions and still match nothing. It is
+    one join, so the upstream plan runs once. ``on_keyed`` may add a window
+    partitioned by ``keys + ["_salt"]``, which reuses the join's partitioning.
+    Unmatched rows get ``defaults`` (null otherwise).
     """
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else (cond & c)
-    if keyed_only is not None:
-        cond = cond & keyed_only
-    defaults = defaults or {}
-    added = [f for f in table.schema.fields if f.name not in keys]
-    joined = df.where(cond).join(table, keys, "left")
+    salt = F.when(cond, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)) + 1)
+    joined = df.withColumn("_salt", salt.cast("int")).join(
+        table.withColumn("_salt", F.lit(0)), [*keys, "_salt"], "left")
     if on_keyed is not None:
         joined = on_keyed(joined)
-    rest = df.where(~cond | cond.isNull())
-    fill = {f.name: F.lit(None).cast(f.dataType) for f in added}
-    fill.update(defaults)
-    rest = rest.withColumns(fill)
-    if on_keyed is not None:
-        rest = rest.withColumns({c: F.lit(None) for c in joined.columns if c not in rest.columns})
-        rest = rest.select(*[F.col(c).cast(joined.schema[c].dataType) for c in joined.columns])
-    return joined.unionByName(rest.select(*joined.columns))
+    if defaults:
+        joined = joined.withColumns({c: F.coalesce(F.col(c), d) for c, d in defaults.items()})
+    return joined.drop("_salt")

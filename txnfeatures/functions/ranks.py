@@ -83,14 +83,9 @@ def value_at(position: Column, value: str = "value") -> Column:
     return F.max(F.when(F.col("below") <= position, F.col(value)))
 
 
-def quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float],
-              names: Sequence[str]) -> DataFrame:
-    """Exact linearly interpolated quantiles per group, at 0-based position p * (n - 1).
-
-    Returns one row per group with ``rows`` (non-null values) and one column per
-    fraction. The same interpolation as NumPy's default ``linear`` method.
-    """
-    ranked = prefix_counts(value_counts(df, keys, value), keys, value)
+def quantiles_from(ranked: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float],
+                   names: Sequence[str]) -> DataFrame:
+    """Quantiles per group from a :func:`prefix_counts` table."""
     aggs = [F.first("total").alias("rows")]
     for p, name in zip(fractions, names):
         pos = F.lit(float(p)) * (F.col("total") - 1)
@@ -106,10 +101,25 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Sequenc
     return grouped.select(*out)
 
 
-def average_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per distinct (keys..., value): the average 1-based rank of its ties over the group size."""
+def quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float],
+              names: Sequence[str]) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, at 0-based position p * (n - 1).
+
+    Returns one row per group with ``rows`` (non-null values) and one column per
+    fraction. The same interpolation as NumPy's default ``linear`` method.
+    """
     ranked = prefix_counts(value_counts(df, keys, value), keys, value)
+    return quantiles_from(ranked, keys, value, fractions, names)
+
+
+def average_ranks_from(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per distinct value: the average 1-based rank of its ties over the group size."""
     return ranked.select(
         *keys, value,
         ((F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("total")).alias("avg_rank_fraction"),
     )
+
+
+def average_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per distinct (keys..., value): the average 1-based rank of its ties over the group size."""
+    return average_ranks_from(prefix_counts(value_counts(df, keys, value), keys, value), keys, value)

@@ -61,15 +61,16 @@ def mutual_information(df: DataFrame, label: str = C.LABEL, features: Sequence[s
     order = spark.createDataFrame([(c, i) for i, c in enumerate(features)], "feature string, _pos int")
     out = order.join(mi, "feature", "left").withColumn(
         "mutual_info", F.greatest(F.coalesce("mutual_info", F.lit(0.0)), F.lit(0.0)))
-    # One row per feature: a small table, so the unpartitioned rank is cheap.
-    rank = F.rank().over(Window.orderBy(F.col("mutual_info").desc()))
+    # One row per feature: a small table, so the unpartitioned rank is cheap. Scores equal up
+    # to summation order (identical columns) rank together, so the rank uses 12 decimals.
+    rank = F.rank().over(Window.orderBy(F.round("mutual_info", 12).desc()))
     return out.withColumn("mi_rank", rank.cast("int")).orderBy("mi_rank", "_pos").select(
         "feature", "mutual_info", "mi_rank", "_pos")
 
 
 def top_features(mi: DataFrame, k: int = 10) -> list[str]:
     """The k best features by score, ties to table order (a small collected list)."""
-    return [r["feature"] for r in mi.orderBy(F.col("mutual_info").desc(), "_pos").limit(k).collect()]
+    return [r["feature"] for r in mi.orderBy(F.round("mutual_info", 12).desc(), "_pos").limit(k).collect()]
 
 
 def fraud_rate_by_hour(df: DataFrame, label: str = C.LABEL, time: str = C.TIME, floor_hour: bool = False) -> DataFrame:
@@ -142,7 +143,7 @@ def importance_insights(scores: list[tuple[str, float]]) -> dict:
     for name, _ in C.INSIGHT_FAMILIES:
         if name in family_scores and (best is None or family_scores[name] > family_scores[best]):
             best = name
-    ranked = [f for f, _ in sorted(enumerate(scores), key=lambda t: (-t[1][1], t[0]))]
+    ranked = [f for f, _ in sorted(enumerate(scores), key=lambda t: (-round(t[1][1], 12), t[0]))]
     ordered = [scores[i][0] for i in ranked]
     top10 = ordered[:10]
     return {

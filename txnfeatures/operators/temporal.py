@@ -163,7 +163,7 @@ def time_gaps(df: DataFrame, card: str = C.CARD, time: str = C.TIME, row_id: str
     window keyed by (card, second), which hashes a hot card over many tasks.
     """
     neighbours = _neighbour_times(df, card, time, bucket_seconds)
-    same_second = Window.partitionBy(card, time)
+    same_second = Window.partitionBy(card, time, "_salt")
 
     def gaps(joined: DataFrame) -> DataFrame:
         position = F.row_number().over(same_second.orderBy(F.col(row_id).asc()))

@@ -130,17 +130,22 @@ def export_metadata(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 
 
 def feature_engineering_train_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and test rows with all engineered features; encoders and the forest fitted on train only."""
+    """Train and test rows with all engineered features; encoders and the forest fitted on train only.
+
+    The identity-joined tables are written once and read back, so the several
+    derived tables of the pipeline scan stored Parquet (with column pruning)
+    instead of repeating the join.
+    """
     out = run_dir(spark, "feature_engineering_train_test")
-    train, train_ident = S.parquet_scan(spark, folder, "train")
-    test, test_ident = S.parquet_scan(spark, folder, "test")
-    train, test = identity_join(train, train_ident), identity_join(test, test_ident)
-    model = FeaturePipeline().fit(train)
+    merged = {}
+    for split in ("train", "test"):
+        txn, ident = S.parquet_scan(spark, folder, split)
+        identity_join(txn, ident).write.parquet(f"{out}/{split}_merged")
+        merged[split] = spark.read.parquet(f"{out}/{split}_merged")
+    model = FeaturePipeline().fit(merged["train"])
     model.save(spark, f"{out}/model")
-    a = model.transform(train, training_rows=True)
-    b = model.transform(test, training_rows=False)
-    a.write.mode("overwrite").parquet(f"{out}/train_features")
-    b.write.mode("overwrite").parquet(f"{out}/test_features")
+    model.transform(merged["train"], training_rows=True).write.parquet(f"{out}/train_features")
+    model.transform(merged["test"], training_rows=False).write.parquet(f"{out}/test_features")
     a = spark.read.parquet(f"{out}/train_features").withColumn("split", F.lit("train"))
     b = spark.read.parquet(f"{out}/test_features").withColumn("split", F.lit("test"))
     return a.unionByName(b, allowMissingColumns=True)

@@ -37,7 +37,7 @@ def entity_features(df: DataFrame, cfg: C.FeatureConfig, card: str = C.CARD, tim
     names = [f"velocity_{h}h" for h in cfg.velocity_windows_hours]
     per_second = T.velocity_table(df, windows, names, card, time).join(
         T._neighbour_times(df, card, time, 86400), [card, time])
-    same_second = Window.partitionBy(card, time)
+    same_second = Window.partitionBy(card, time, "_salt")
 
     def gaps(joined: DataFrame) -> DataFrame:
         position = F.row_number().over(same_second.orderBy(F.col(row_id).asc()))
@@ -71,13 +71,14 @@ def entity_features(df: DataFrame, cfg: C.FeatureConfig, card: str = C.CARD, tim
     fractions = [0.5, 0.25, 0.75] + [p for p in cfg.amount_percentiles if p not in (0.25, 0.5, 0.75)]
     qnames = ["card_amt_median", "card_amt_q25", "card_amt_q75"] + [
         f"card_amt_p{int(round(p * 100))}" for p in cfg.amount_percentiles if p not in (0.25, 0.5, 0.75)]
-    quant = R.quantiles(rows.select(card, "_TransactionAmt"), [card], "_TransactionAmt", fractions, qnames).drop("rows")
+    ranked_values = R.prefix_counts(R.value_counts(rows, [card], "_TransactionAmt"), [card], "_TransactionAmt")
+    quant = R.quantiles_from(ranked_values, [card], "_TransactionAmt", fractions, qnames).drop("rows")
     out = X.keyed_join(out, per_card.join(quant, card), [card])
     a = X.amount_or_zero(amount)
     dev = F.abs(a - F.col("card_amt_mean")) / (F.col("card_amt_std") + F.lit(cfg.epsilon))
     out = out.withColumns({"amt_deviation_from_mean": dev,
                            "is_amt_outlier": X.flag(dev > cfg.outlier_threshold)})
-    ranked = R.average_ranks(rows.select(card, "_TransactionAmt"), [card], "_TransactionAmt").withColumnRenamed(
+    ranked = R.average_ranks_from(ranked_values, [card], "_TransactionAmt").withColumnRenamed(
         "_TransactionAmt", A.AMOUNT0).withColumnRenamed("avg_rank_fraction", "amt_rank_within_card")
     out = X.keyed_join(A.with_amount0(out, amount), ranked, [card, A.AMOUNT0]).drop(A.AMOUNT0)
     return out
@@ -112,6 +113,7 @@ class FeaturePipeline:
     forest: Y.IsolationForest | None = None
 
     def fit(self, train: DataFrame) -> "FeaturePipeline":
+        """Fit the encoders, risk lookups and forest; each reads the persisted training rows once."""
         cfg = self.config
         self.encoder = E.CategoryEncoder(cfg.encoded_columns, cfg.smoothing_alpha).fit(train)
         self.email = E.email_risk().fit(train)
@@ -121,6 +123,7 @@ class FeaturePipeline:
         return self
 
     def transform(self, df: DataFrame, training_rows: bool) -> DataFrame:
+        """All features for ``df``; the stored input is read once per derived table."""
         cfg = self.config
         moments = A.amount_moments(df)
         out = row_features(df, cfg, moments)
