@@ -34,7 +34,7 @@ def mutual_information(df: DataFrame, label: str = C.LABEL, features: Sequence[s
         *[F.coalesce(X.present_value(c, types[c]), F.lit(0.0)).alias(c) for c in features])
     long = filled.unpivot(["_y"], features, "feature", "value")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"), F.sum("_y").alias("pos"))
-    ranked = R.prefix_counts(counts, ["feature"], "value").cache()
+    ranked = R.prefix_counts(counts, ["feature"], "value")
     n = F.col("total")
     cut_aggs = [F.count(F.lit(1)).alias("distinct"), F.first("total").alias("rows")]
     for k in range(1, bins):

@@ -15,7 +15,7 @@ from ..functions import columns as X
 from ..operators import correlation as K
 from ..operators import profiling as P
 from ..operators import sampling as Z
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources import tables as S
 
 
@@ -112,7 +112,8 @@ def high_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_variance_topk(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation submatrix of the 50 columns whose correlations vary most."""
-    return K.correlation_variance_topk(K.correlation_long(_train(spark, folder)).cache(), 50)
+    shared_dir(spark)
+    return K.correlation_variance_topk(K.correlation_long(_train(spark, folder)).checkpoint(), 50)
 
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
