@@ -218,3 +218,78 @@ def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
     inputs = df.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("input_rows"))
     return inputs.join(written, C.LABEL, "left").select(
         C.LABEL, "input_rows", F.coalesce("sample_rows", F.lit(0)).cast("long").alias("sample_rows"))
+
+
+_POSITIONS = "pos AS (SELECT column_name, row_number() OVER () AS p FROM (DESCRIBE train_transaction))"
+_MATRIX = """c AS (
+  SELECT a.column_name AS feature1, b.column_name AS feature2,
+    CASE WHEN count(a.v * b.v) >= 2 AND var_pop(a.v) FILTER (WHERE b.v IS NOT NULL) > 0
+          AND var_pop(b.v) FILTER (WHERE a.v IS NOT NULL) > 0 THEN corr(a.v, b.v) END AS correlation
+  FROM l a JOIN l b ON a.rid = b.rid GROUP BY a.column_name, b.column_name)"""
+
+HIGH_CORRELATION_PAIRS_SQL = f"""
+WITH {_NUMERIC_LONG_ALL}, {_POSITIONS}, {_MATRIX}
+SELECT c.feature1, c.feature2, c.correlation
+FROM c JOIN pos a ON c.feature1 = a.column_name JOIN pos b ON c.feature2 = b.column_name
+WHERE a.p < b.p AND abs(c.correlation) > 0.7
+"""
+
+CORRELATION_VARIANCE_TOPK_SQL = f"""
+WITH {_NUMERIC_LONG_ALL}, {_POSITIONS}, {_MATRIX},
+v AS (SELECT feature1, var_samp(correlation) AS v, count(correlation) AS k FROM c GROUP BY feature1),
+r AS (SELECT feature1, row_number() OVER (ORDER BY CASE WHEN k >= 2 THEN 0 ELSE 1 END, v DESC NULLS LAST, p) AS rk
+      FROM v JOIN pos ON v.feature1 = pos.column_name),
+keep AS (SELECT feature1 FROM r WHERE rk <= 50)
+SELECT feature1, feature2, correlation FROM c
+WHERE feature1 IN (SELECT feature1 FROM keep) AND feature2 IN (SELECT feature1 FROM keep)
+"""
+
+_SPARK_TYPE = ("CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+               "WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END")
+
+
+def _missing_cells(table: str) -> str:
+    return f"""(SELECT count(*) FILTER (WHERE s.v IS NULL OR isnan(s.v)) FROM (
+      UNPIVOT (SELECT {{'v': COLUMNS(* EXCLUDE ({_TEXT}))::DOUBLE}} FROM {table}) ON COLUMNS(*) INTO NAME k VALUE s))
+    + (SELECT count(*) FILTER (WHERE s.v IS NULL) FROM (
+      UNPIVOT (SELECT {{'v': COLUMNS('^(ProductCD|card4|card6|P_emaildomain|R_emaildomain|M[1-9])$')}} FROM {table})
+      ON COLUMNS(*) INTO NAME k VALUE s))"""
+
+
+def _overview_row(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS rows,
+  CAST(count(*) AS INT) AS features, CAST((SELECT count(*) FROM {table}) * count(*) AS BIGINT) AS cells,
+  CAST(count(*) FILTER (WHERE column_type IN ('BIGINT', 'INTEGER', 'DOUBLE')) AS INT) AS numeric_columns,
+  CAST(count(*) FILTER (WHERE column_type = 'VARCHAR') AS INT) AS text_columns,
+  CAST({_missing_cells(table)} AS BIGINT) AS missing_cells
+FROM (DESCRIBE {table})"""
+
+
+DATASET_OVERVIEW_SQL = f"""
+WITH o AS ({_overview_row('train_transaction')} UNION ALL {_overview_row('test_transaction')})
+SELECT *, missing_cells / cells AS missing_rate, 1 - missing_cells / cells AS density FROM o
+"""
+
+TYPED_PROJECTION_SQL = f"""
+WITH d AS (SELECT column_name, {_SPARK_TYPE} AS data_type, row_number() OVER () AS p,
+                  column_type IN ('BIGINT', 'INTEGER', 'DOUBLE') AND column_name <> 'isFraud' AS kept
+           FROM (DESCRIBE train_transaction))
+SELECT column_name, data_type, kept,
+  CASE WHEN kept THEN CAST(sum(CAST(kept AS INT)) OVER (ORDER BY p) AS INT) END AS position
+FROM d
+"""
+
+NARROW_TYPES_SQL = f"""
+WITH {_NUMERIC_LONG_ALL},
+d AS (SELECT column_name, column_type, {_SPARK_TYPE} AS source_type FROM (DESCRIBE train_transaction)
+      WHERE column_type IN ('BIGINT', 'INTEGER', 'DOUBLE')),
+s AS (SELECT column_name, min(v) AS mn, max(v) AS mx,
+             max(abs(CAST(CAST(v AS FLOAT) AS DOUBLE) - v)) FILTER (WHERE NOT isinf(v)) AS err
+      FROM l GROUP BY column_name)
+SELECT d.column_name, d.source_type,
+  CASE WHEN d.column_type = 'DOUBLE' THEN CASE WHEN s.err IS NULL OR s.err <= 0.0005 THEN 'float' ELSE 'double' END
+       WHEN s.mn IS NULL OR (s.mn >= -128 AND s.mx <= 127) THEN 'tinyint'
+       WHEN s.mn >= -32768 AND s.mx <= 32767 THEN 'smallint'
+       WHEN s.mn >= -2147483648 AND s.mx <= 2147483647 THEN 'int' ELSE 'bigint' END AS narrowed_type
+FROM d JOIN s ON d.column_name = s.column_name
+"""

@@ -60,3 +60,45 @@ def conform_to_model(spark: SparkSession, folder: str) -> DataFrame:
     model = L.ModelSchema.load(spark, f"{out}/state")
     model.transform(test).write.mode("overwrite").parquet(f"{out}/conformed")
     return spark.createDataFrame(model.report(test), L.CONFORM_SCHEMA)
+
+
+FEATURE_CATEGORIES_SQL = """
+WITH n AS (SELECT column_name AS feature_name FROM (DESCRIBE train_transaction) WHERE column_name <> 'isFraud'
+           UNION ALL
+           SELECT column_name FROM (DESCRIBE train_identity) WHERE column_name <> 'TransactionID'),
+k AS (SELECT feature_name, lower(feature_name) AS f FROM n)
+SELECT feature_name, CASE
+  WHEN regexp_matches(f, 'velocity|time|hour|day|weekend|night|business|cyclical|sin|cos') THEN 'temporal'
+  WHEN regexp_matches(f, 'amt|amount|transactionamt|decimal|round|log|sqrt|cbrt') THEN 'amount'
+  WHEN regexp_matches(f, 'anomaly|outlier|zscore|extreme|isolation') THEN 'anomaly'
+  WHEN regexp_matches(f, 'frequency|fraud_rate|_count|smooth') THEN 'frequency'
+  WHEN regexp_matches(f, 'interaction|combo|_x_') THEN 'interaction'
+  WHEN regexp_matches(f, 'card|addr|email|device|id') THEN 'identity'
+  WHEN regexp_matches(f, 'mean|std|median|min|max|percentile|rank') THEN 'statistical'
+  ELSE 'original' END AS category
+FROM k
+"""
+
+
+_TEXT_COLUMNS = "ProductCD, card4, card6, P_emaildomain, R_emaildomain, M1, M2, M3, M4, M5, M6, M7, M8, M9"
+
+
+def _completeness(table: str) -> str:
+    return f"""SELECT k AS column_name, count(*) FILTER (WHERE s.v IS NOT NULL AND NOT isnan(s.v)) / count(*) AS completeness
+      FROM (UNPIVOT (SELECT {{'v': COLUMNS(* EXCLUDE ({_TEXT_COLUMNS}))::DOUBLE}} FROM {table})
+            ON COLUMNS(*) INTO NAME k VALUE s) GROUP BY k
+    UNION ALL
+    SELECT k, count(*) FILTER (WHERE s.v IS NOT NULL) / count(*)
+      FROM (UNPIVOT (SELECT {{'v': COLUMNS('^(ProductCD|card4|card6|P_emaildomain|R_emaildomain|M[1-9])$')}} FROM {table})
+            ON COLUMNS(*) INTO NAME k VALUE s) GROUP BY k"""
+
+
+TRAIN_TEST_COMPARISON_SQL = f"""
+WITH a AS ({_completeness('train_transaction')}),
+b AS ({_completeness('test_transaction')}),
+n AS (SELECT column_name FROM (DESCRIBE train_transaction) UNION SELECT column_name FROM (DESCRIBE test_transaction))
+SELECT n.column_name, a.column_name IS NOT NULL AS in_train, b.column_name IS NOT NULL AS in_test,
+  a.completeness AS train_completeness, b.completeness AS test_completeness
+FROM n LEFT JOIN a ON n.column_name = a.column_name LEFT JOIN b ON n.column_name = b.column_name
+WHERE n.column_name <> 'isFraud'
+"""
