@@ -1,23 +1,31 @@
 """Column profiles: counts, missing values, moments, quantiles, histograms,
 distinct counts, constant and skewed columns, type narrowing and fills.
 
-Wide tables are profiled in long form. Every column is unpivoted to
-``(column_name, value, missing)`` and then grouped by column. Partial
-aggregation happens before the shuffle, so the exchange carries one small
-row per column and task, however many rows the table holds. It also keeps
-code generation within its field limits on tables of hundreds of columns.
+Wide tables are profiled without one aggregate expression per column:
+
+* Counts and moments come from one Arrow pass. Each task folds its batches
+  into per-column partials, and two tiny aggregates merge them exactly.
+* Values that must be ranked or binned are unpivoted to ``(column_name,
+  value)`` and grouped by column, with partial aggregation before the
+  shuffle.
+
+Either way, the exchange carries a few rows per column and task, however
+many rows the table holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as X
 from ..functions import ranks as R
+from ..functions.shipping import ship
 
 
 def _schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -42,29 +50,108 @@ def long_form(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         "column_name", F.col("cell.value").alias("value"), F.col("cell.missing").alias("missing"))
 
 
-def column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: position, type, rows, missing, present, min, max, mean, std, var and skewness.
+PARTIAL_SCHEMA = ("k int, rows long, missing long, n long, mean double, m2 double, m3 double, "
+                  "mn double, mx double")
+
 
-    ``skewness`` is bias-adjusted, g1 * sqrt(n(n-1)) / (n-2), for n >= 3 values
-    with non-zero variance; null otherwise.
+def _partials(kinds: list[str]):
+    """Per task and column: rows, missing, count, mean, central moments 2 and 3, min and max.
+
+    Batches are folded with the parallel-moment update, so each task emits
+    one small row per column, whatever its row count.
+    """
+    def fold(batches):
+        p = len(kinds)
+        rows = np.zeros(p, dtype=np.int64)
+        missing = np.zeros(p, dtype=np.int64)
+        n = np.zeros(p)
+        mean = np.zeros(p)
+        m2 = np.zeros(p)
+        m3 = np.zeros(p)
+        mn = np.full(p, np.inf)
+        mx = np.full(p, -np.inf)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            for k in range(p):
+                arr = batch.column(k)
+                rows[k] += batch.num_rows
+                if kinds[k] != "numeric":
+                    missing[k] += arr.null_count
+                    continue
+                x = arr.to_numpy(zero_copy_only=False).astype(np.float64)
+                x = x[~np.isnan(x)]
+                missing[k] += batch.num_rows - x.size
+                if x.size == 0:
+                    continue
+                nb = float(x.size)
+                mb = float(x.mean())
+                d = x - mb
+                m2b = float((d * d).sum())
+                m3b = float((d * d * d).sum())
+                na = n[k]
+                tot = na + nb
+                delta = mb - mean[k]
+                m3[k] = (m3[k] + m3b + delta ** 3 * na * nb * (na - nb) / tot ** 2
+                         + 3.0 * delta * (na * m2b - nb * m2[k]) / tot)
+                m2[k] = m2[k] + m2b + delta * delta * na * nb / tot
+                mean[k] = mean[k] + delta * nb / tot
+                n[k] = tot
+                mn[k] = min(mn[k], float(x.min()))
+                mx[k] = max(mx[k], float(x.max()))
+        if not rows.any():
+            return
+        has = n > 0
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.arange(p, dtype=np.int32)), pa.array(rows), pa.array(missing), pa.array(n.astype(np.int64)),
+            pa.array(np.where(has, mean, 0.0)), pa.array(m2), pa.array(m3),
+            pa.array(np.where(has, mn, np.nan)), pa.array(np.where(has, mx, np.nan)),
+        ], names=["k", "rows", "missing", "n", "mean", "m2", "m3", "mn", "mx"])
+    return fold
+
+
+def column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column: position, type, rows, missing, present, min, max, mean, std and skewness.
+
+    One pass: each task folds its Arrow batches into per-column partial
+    moments with NumPy. Two small grouped aggregates then merge them exactly:
+    the first finds each column's mean, the second sums the central moments
+    shifted to it. ``std`` is the sample deviation. ``skewness`` is
+    bias-adjusted, g1 * sqrt(n(n-1)) / (n-2), for n >= 3 values with
+    non-zero variance, and null otherwise. Missing means null, or NaN in
+    floating columns.
     """
     spark = df.sparkSession
-    stats = long_form(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("missing").cast("long").alias("missing"),
-        F.count("value").alias("present"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.var_pop("value").alias("_var_pop"),
-        F.skewness("value").alias("_g1"),
-    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    columns = list(columns) if columns is not None else list(df.columns)
+    kinds = ["numeric" if isinstance(types[c], X.NUMERIC_TYPES) else "other" for c in columns]
+    projected = df.select(*[F.col(c).cast("double").alias(f"c{i}") if kinds[i] == "numeric"
+                            else F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    parts = projected.mapInArrow(_partials(kinds), PARTIAL_SCHEMA)
+    present = parts.where(F.col("n") > 0)
+    centre = present.groupBy("k").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu"))
+    delta = F.col("mean") - F.col("mu")
+    moments = present.join(centre, "k").groupBy("k").agg(
+        F.sum(F.col("m2") + F.col("n") * delta * delta).alias("M2"),
+        F.sum(F.col("m3") + 3.0 * delta * F.col("m2") + F.col("n") * delta * delta * delta).alias("M3"),
+        F.min("mn").alias("min"), F.max("mx").alias("max"), F.first("mu").alias("mean"))
+    counts = parts.groupBy("k").agg(F.sum("rows").alias("rows"), F.sum("missing").alias("missing"),
+                                    F.sum("n").alias("present"))
+    stats = counts.join(moments, "k", "left")
     n = F.col("present").cast("double")
-    skew = F.when((F.col("present") >= 3) & (F.col("_var_pop") > 0),
-                  F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    m2 = F.col("M2")
+    std = F.when(F.col("present") >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1)))
+    g1 = F.sqrt(n) * F.col("M3") / F.pow(m2, 1.5)
+    scale = F.greatest(F.abs(F.col("min")), F.abs(F.col("max")))
+    nonzero = (m2 > F.lit(1e-24) * n * scale * scale) & (F.col("min") != F.col("max"))
+    skew = F.when((F.col("present") >= 3) & nonzero, g1 * F.sqrt(n * (n - 1)) / (n - 2))
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(columns)], "k int, column_name string")
     schema = _schema_table(spark, df)
-    return schema.join(stats, "column_name").withColumn("skewness", skew).drop("_var_pop", "_g1")
+    out = names.join(stats, "k").select(
+        "column_name", F.col("rows").cast("long").alias("rows"), F.col("missing").cast("long").alias("missing"),
+        F.col("present").cast("long").alias("present"), "min", "max", "mean", std.alias("std"),
+        skew.alias("skewness"))
+    return schema.join(out, "column_name")
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -273,3 +360,6 @@ def typed_projection(df: DataFrame, exclude: Sequence[str] = ("isFraud",)) -> Da
     """Only the integer and floating columns, in table order, without the excluded ones."""
     return df.select(*[c for c in X.numeric_columns(df) if c not in exclude and not isinstance(
         df.schema[c].dataType, T.DecimalType)])
+
+
+ship(__name__)
