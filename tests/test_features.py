@@ -143,3 +143,9 @@ def test_keyed_join_spreads_null_keys(spark):
     nulls = df.where("card1 IS NULL").withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1024)) + 1)
     assert nulls.select("_salt").distinct().count() > 50
+
+
+def test_coerce_numeric_turns_junk_into_null(spark):
+    df = spark.createDataFrame([("12.5",), ("abc",), ("NaN",), (None,), (" 7 ",)], "s string")
+    got = [r.v for r in df.select(X.coerce_numeric("s").alias("v")).collect()]
+    assert got == [12.5, None, None, None, 7.0]

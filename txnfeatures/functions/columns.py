@@ -33,6 +33,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def coerce_numeric(c: str | Column) -> Column:
+    """Text or numbers as double: unparseable values, NaN and null all become null."""
+    return nan_to_null(col_of(c).cast("string").try_cast("double"))
+
+
 def missing(c: str | Column, data_type: T.DataType | None = None) -> Column:
     """Null, or NaN for floating columns."""
     c = col_of(c)
