@@ -42,6 +42,9 @@ STAGES = ("clean_train_transaction", "clean_train_identity", "clean_test_transac
 
 BUILD_LOG_SCHEMA = "stage string, status string, rows bigint"
 
+# Stored row key of the written pipeline input; unique per row, dropped from the features.
+ROW_KEY = "_row"
+
 
 def _fit_stage(spark: SparkSession, root: str, train: DataFrame, log: list) -> FeaturePipeline:
     path = f"{root}/model/state"
@@ -132,20 +135,22 @@ def export_metadata(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 def feature_engineering_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test rows with all engineered features; encoders and the forest fitted on train only.
 
-    The identity-joined tables are written once and read back, so the several
-    derived tables of the pipeline scan stored Parquet (with column pruning)
-    instead of repeating the join.
+    The identity-joined tables are written once, with a stored row key, and
+    read back. The pipeline's derived tables then scan stored Parquet (with
+    column pruning) instead of repeating the join, and the per-card features
+    attach to the wide rows through one join on the key.
     """
     out = run_dir(spark, "feature_engineering_train_test")
     merged = {}
     for split in ("train", "test"):
         txn, ident = S.parquet_scan(spark, folder, split)
-        identity_join(txn, ident).write.parquet(f"{out}/{split}_merged")
+        identity_join(txn, ident).withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(
+            f"{out}/{split}_merged")
         merged[split] = spark.read.parquet(f"{out}/{split}_merged")
-    model = FeaturePipeline().fit(merged["train"])
+    model = FeaturePipeline().fit(merged["train"].drop(ROW_KEY))
     model.save(spark, f"{out}/model")
-    model.transform(merged["train"], training_rows=True).write.parquet(f"{out}/train_features")
-    model.transform(merged["test"], training_rows=False).write.parquet(f"{out}/test_features")
+    model.transform(merged["train"], training_rows=True, row_key=ROW_KEY).write.parquet(f"{out}/train_features")
+    model.transform(merged["test"], training_rows=False, row_key=ROW_KEY).write.parquet(f"{out}/test_features")
     a = spark.read.parquet(f"{out}/train_features").withColumn("split", F.lit("train"))
     b = spark.read.parquet(f"{out}/test_features").withColumn("split", F.lit("test"))
     return a.unionByName(b, allowMissingColumns=True)

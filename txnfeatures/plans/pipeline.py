@@ -122,12 +122,23 @@ class FeaturePipeline:
                                         cfg.contamination).fit(train)
         return self
 
-    def transform(self, df: DataFrame, training_rows: bool) -> DataFrame:
-        """All features for ``df``; the stored input is read once per derived table."""
+    def transform(self, df: DataFrame, training_rows: bool, row_key: str | None = None) -> DataFrame:
+        """All features for ``df``.
+
+        With ``row_key``, a stored column unique per row, the per-card and
+        per-second joins run on a narrow projection, and their results attach
+        to the wide rows through one join on that key. That is one wide
+        shuffle instead of three. The key is dropped from the output.
+        """
         cfg = self.config
         moments = A.amount_moments(df)
         out = row_features(df, cfg, moments)
-        out = entity_features(out, cfg)
+        if row_key is None:
+            out = entity_features(out, cfg)
+        else:
+            keys = [row_key, C.ID, C.CARD, C.TIME, C.AMOUNT]
+            narrow = entity_features(df.select(*keys), cfg).drop(C.ID, C.CARD, C.TIME, C.AMOUNT)
+            out = out.join(narrow, row_key).drop(row_key)
         out = self.encoder.transform(out, fallback="prior" if training_rows else "weighted",
                                      leave_one_out=cfg.leave_one_out and training_rows)
         out = self.email.transform(out, new_rows=not training_rows)
