@@ -166,8 +166,39 @@ def describe_columns(df: DataFrame) -> DataFrame:
         F.when(F.col("present") >= 2, F.col("std")).alias("std"), "min", "q25", "median", "q75", "max")
 
 
+HISTOGRAM_SCHEMA = "k int, bin int, count long"
+
+
+def _bin_counts(ranges: list[tuple[float, float]], bins: int):
+    """Per task: counts of each column's values in equal-width bins, the last bin closed."""
+    def count(batches):
+        p = len(ranges)
+        totals = np.zeros((p, bins), dtype=np.int64)
+        for batch in batches:
+            for k, (lo, w) in enumerate(ranges):
+                x = batch.column(k).to_numpy(zero_copy_only=False).astype(np.float64)
+                x = x[~np.isnan(x)]
+                if x.size == 0:
+                    continue
+                guess = np.floor((x - lo) / w)
+                b = np.where(x < lo + guess * w, guess - 1, np.where(x >= lo + (guess + 1) * w, guess + 1, guess))
+                b = np.clip(b, 0, bins - 1).astype(np.int64)
+                totals[k] += np.bincount(b, minlength=bins)
+        ks, bs = np.nonzero(totals)
+        if ks.size:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ks.astype(np.int32)), pa.array(bs.astype(np.int32)), pa.array(totals[ks, bs])],
+                names=["k", "bin", "count"])
+    return count
+
+
 def column_histograms(df: DataFrame, bins: int = 10, stats: DataFrame | None = None) -> DataFrame:
-    """Equal-width bin counts of every numeric column with a value; the last bin is closed."""
+    """Equal-width bin counts of every numeric column with a value; the last bin is closed.
+
+    The ranges (one small row per column) come from :func:`column_stats`.
+    One Arrow pass then counts bins per task, and a grouped sum adds up
+    columns × bins rows per task.
+    """
     spark = df.sparkSession
     numeric = X.numeric_columns(df)
     stats = stats if stats is not None else column_stats(df, numeric)
@@ -175,21 +206,21 @@ def column_histograms(df: DataFrame, bins: int = 10, stats: DataFrame | None = N
         "column_name", "position",
         F.when(F.col("min") == F.col("max"), F.col("min") - 0.5).otherwise(F.col("min")).alias("lo"),
         F.when(F.col("min") == F.col("max"), F.col("max") + 0.5).otherwise(F.col("max")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    values = long_form(df, numeric).where(F.col("value").isNotNull()).select("column_name", "value")
-    lo, w = F.col("lo"), F.col("w")
-    guess = F.floor((F.col("value") - lo) / w).cast("int")
-    fixed = (F.when(F.col("value") < lo + guess * w, guess - 1)
-             .when(F.col("value") >= lo + (guess + 1) * w, guess + 1).otherwise(guess))
-    binned = values.join(F.broadcast(ranges.select("column_name", "lo", "w")), "column_name")
-    counts = binned.withColumn("bin", F.greatest(F.lit(0), F.least(F.lit(bins - 1), fixed))) \
-        .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    out = grid.join(counts, ["column_name", "bin"], "left")
+    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins).orderBy("position").collect()
+    if not ranges:
+        return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count long")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    values = df.select(*[X.present_value(r["column_name"], types[r["column_name"]]).alias(f"c{k}")
+                         for k, r in enumerate(ranges)])
+    counts = values.mapInArrow(_bin_counts([(r["lo"], r["w"]) for r in ranges], bins), HISTOGRAM_SCHEMA) \
+        .groupBy("k", "bin").agg(F.sum("count").alias("count"))
+    grid = spark.createDataFrame(
+        [(k, r["column_name"], r["position"], b, r["lo"] + b * r["w"], r["hi"] if b == bins - 1 else r["lo"] + (b + 1) * r["w"])
+         for k, r in enumerate(ranges) for b in range(bins)],
+        "k int, column_name string, position int, bin int, lower double, upper double")
+    out = grid.join(counts, ["k", "bin"], "left")
     return out.orderBy("position", "bin").select(
-        "column_name", F.col("bin").cast("int"), (lo + F.col("bin") * w).alias("lower"),
-        F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(lo + (F.col("bin") + 1) * w).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+        "column_name", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
 def missing_profile(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
