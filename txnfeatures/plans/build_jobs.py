@@ -3,7 +3,8 @@
 The build runs these stages:
 
 1. clean the four inputs;
-2. join identity onto transactions;
+2. join identity onto transactions, storing a row key that lets per-card
+   features attach through one join;
 3. align test to train;
 4. fit the feature pipeline on train and apply it to both tables;
 5. check train and test agree (a critical mismatch stops the build);
@@ -76,17 +77,18 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
             return out, log
     for split in ("train", "test"):
         ident = out.get(f"clean_{split}_identity")
-        if stage(f"merged_{split}", lambda s=split, i=ident: identity_join(out[f"clean_{s}_transaction"], i)):
+        if stage(f"merged_{split}", lambda s=split, i=ident: identity_join(out[f"clean_{s}_transaction"], i)
+                 .withColumn(ROW_KEY, F.monotonically_increasing_id())):
             return out, log
     target = L.target_schema(out["merged_train"])
     if stage("aligned_test", lambda: L.align_to(out["merged_test"], target)):
         return out, log
-    model = _fit_stage(spark, root, out["merged_train"], log)
+    model = _fit_stage(spark, root, out["merged_train"].drop(ROW_KEY), log)
     if stop_after == "model":
         return out, log
-    if stage("features_train", lambda: model.transform(out["merged_train"], training_rows=True)):
+    if stage("features_train", lambda: model.transform(out["merged_train"], training_rows=True, row_key=ROW_KEY)):
         return out, log
-    if stage("features_test", lambda: model.transform(out["aligned_test"], training_rows=False)):
+    if stage("features_test", lambda: model.transform(out["aligned_test"], training_rows=False, row_key=ROW_KEY)):
         return out, log
     L.require_consistent(L.diagnose(out["features_train"], out["features_test"]))
     if not select:
@@ -121,7 +123,7 @@ def export_metadata(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     Z.importance_table(spark, selection, scores, train).write.mode("overwrite").parquet(f"{out_dir}/importance_table")
     Z.selection_summary(spark, train, test, selection).coalesce(1).write.mode("overwrite").json(
         f"{out_dir}/selection_summary")
-    original = [c for c in tables["merged_train"].columns]
+    original = [c for c in tables["merged_train"].columns if c != ROW_KEY]
     kept = [f for f, k, _ in selection if k]
     mapping = {"original_columns": original, "selected_features": kept,
                "engineered_features": [c for c in kept if c not in original],
