@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import csv_reference as ref
+import csv_plain_parser as plain
 from compare import data_dir, rows_of
 from txnfeatures.operators import alignment as L
 from txnfeatures.operators import anomaly as Y
@@ -31,7 +31,7 @@ from txnfeatures.sources import tables as S
 from txnfeatures.streaming import csv_ingest
 from txnfeatures.streaming import jobs as stream_jobs
 
-HEADER = ",".join(name for name, _ in ref.COLUMNS)
+HEADER = ",".join(name for name, _ in plain.COLUMNS)
 
 
 def line_rows(lines, name="f.csv"):
@@ -39,10 +39,10 @@ def line_rows(lines, name="f.csv"):
              "line": text} for i, text in enumerate(lines)]
 
 
-def test_csv_parse_odd_lines_match_reference_parser(spark):
+def test_csv_parse_odd_lines_match_plain_parser(spark):
     # Made-up landed lines covering the dirty cases a file may hold.
     lines = [
-        "﻿" + HEADER + "\r",
+        "\ufeff" + HEADER + "\r",
         "100,5000,12.50,W,9500.0,1.0,2.0,visa,3.0,debit,87.0,87.0,,,a.example,,1,1,0,T,F,T\r",
         '101,5001,"1,234.50",W,9500,1.0,2.0," Visa ",3.0,credit,87.0,87.0,NaN,n/a,"b.example ",,1,1,0,T,,\r',
         '102,5002,"46,00",C,12,1.0,2.0,visa,3.0,debit,87.0,87.0,-,NULL,c.example,,1,1,0,,,',
@@ -56,7 +56,7 @@ def test_csv_parse_odd_lines_match_reference_parser(spark):
     rows = line_rows(lines)
     lines_df = spark.createDataFrame(pd.DataFrame(rows))
     good, bad = csv_batch.parse_lines(lines_df)
-    want_good, want_bad = ref.parse(rows)
+    want_good, want_bad = plain.parse(rows)
     got = rows_of(good.toPandas())
     assert got == rows_of(pd.DataFrame(want_good, columns=good.columns))
     assert sorted((r.file_name, r.line_no) for r in bad.collect()) == sorted(want_bad)
@@ -67,11 +67,11 @@ def test_csv_parse_odd_lines_match_reference_parser(spark):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_csv_parse_of_stored_lines_matches_reference_parser(spark, scale):
+def test_csv_parse_of_stored_lines_matches_plain_parser(spark, scale):
     folder = data_dir(scale)
     good, bad = csv_batch.parse_lines(S.read_table(spark, folder, S.CSV_BATCH))
     pdf = pd.read_parquet(os.path.join(folder, "txn_csv_batch.parquet"))
-    want_good, want_bad = ref.parse(pdf.to_dict("records"))
+    want_good, want_bad = plain.parse(pdf.to_dict("records"))
     assert rows_of(good.toPandas()) == rows_of(pd.DataFrame(want_good, columns=good.columns))
     assert sorted((r.file_name, r.line_no) for r in bad.collect()) == sorted(want_bad)
 
