@@ -149,3 +149,21 @@ def test_coerce_numeric_turns_junk_into_null(spark):
     df = spark.createDataFrame([("12.5",), ("abc",), ("NaN",), (None,), (" 7 ",)], "s string")
     got = [r.v for r in df.select(X.coerce_numeric("s").alias("v")).collect()]
     assert got == [12.5, None, None, None, 7.0]
+
+
+def test_optional_parsing_and_floored_clock(spark):
+    from txnfeatures.operators import device as D
+
+    ident = spark.createDataFrame([(1, "Chrome 63.0", "1920x1080"), (2, "opera", "800x600"), (3, None, None)],
+                                  "TransactionID long, id_31 string, id_33 string")
+    exact = {r.TransactionID: (r.is_common_browser, r.is_common_resolution)
+             for r in D.screen_flags(D.browser_flags(ident)).collect()}
+    assert exact == {1: (0, 0), 2: (0, 0), 3: (0, 0)}
+    parsed = {r.TransactionID: (r.is_common_browser, r.is_common_resolution)
+              for r in D.screen_flags(D.browser_flags(ident, parse=True), parse=True).collect()}
+    assert parsed == {1: (1, 1), 2: (0, 0), 3: (0, 0)}
+    times = spark.createDataFrame([(1, 5 * 86400 + 12 * 3600 + 1800)], "TransactionID long, TransactionDT long")
+    plain = T.time_flags(times).first()
+    floored = T.time_flags(times, floor_clock=True).first()
+    assert (plain.is_weekend, plain.is_peak_hours) == (0, 0)
+    assert (floored.is_weekend, floored.is_peak_hours) == (1, 1)
