@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.shipping import ship
 from .tables import written
@@ -133,7 +134,7 @@ def best_stretch(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[in
     return first + start, first + stop, int(equal[start:stop].sum())
 
 
-@F.pandas_udf("first int, stop int, agreeing int, item_words int")
+@F.pandas_udf(T.StructType([T.StructField(c, T.IntegerType()) for c in ("first", "stop", "agreeing", "item_words")]))
 def _aligned(document: pd.Series, item: pd.Series, shift: pd.Series) -> pd.DataFrame:
     rows = []
     for d, i, s in zip(document, item, shift):

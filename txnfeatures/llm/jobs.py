@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .chat_formatting import rotated_dialogues
+from .chunk_fingerprints import edit_resistance
 from .decontamination import benchmark_overlaps
 from .hilbert_sharding import equal_runs, with_curve
+from .license_scan import license_matches
+from .line_dedup import without_repeated_lines
+from .main_text import extract_main_text
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
 from .tables import word_count
@@ -58,3 +63,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     return placed.join(taken, "key", "left").select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, and show how close it stays to an edited version and to the next document."""
+    return edit_resistance(read_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages of three or more lines that an earlier place already has."""
+    return without_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation, rendered once for each participant with its loss mask."""
+    return rotated_dialogues(read_table(spark, folder, "conversations"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice, header or text in the documents."""
+    return license_matches(read_table(spark, folder, "documents"))

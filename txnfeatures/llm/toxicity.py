@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.shipping import ship
 from .tables import written
@@ -128,7 +129,7 @@ def _likelihood(name: str, backoff: Column) -> Column:
     return F.when(total > 0, (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / total).otherwise(backoff)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _slots(grams: pd.Series) -> pd.Series:
     return pd.Series(slot_of(grams.to_numpy().view(np.uint64)))
 
