@@ -20,7 +20,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txnfeatures-ckpt-"))
+        session.conf.set("txnfeatures.work.dir", tempfile.mkdtemp(prefix="txnfeatures-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
