@@ -11,9 +11,10 @@ Steps:
    bits that agree by chance, estimates their similarity. Only pairs that might
    reach the threshold are confirmed on the full shingle sets.
 4. Every class is first compared with the smallest class of each of its bands.
-   That settles most groups at a cost linear in their size. Bands whose members
-   are still in different components are then compared pair by pair, in blocks
-   of bounded size, so no link is lost.
+   That settles most groups at a cost linear in their size. Members of a band
+   that are still in different components are then compared pair by pair, in
+   blocks of bounded size, so no link is lost. Their signatures are longer, so
+   few pairs short of the threshold have to be confirmed.
 """
 
 from __future__ import annotations
@@ -37,15 +38,14 @@ ship(__name__)
 BANDS = 32
 ROWS_PER_BAND = 5
 HASHES = BANDS * ROWS_PER_BAND
-WORDS_PER_PLANE = 3  # 64-bit integers that hold one bit of each minimum
+LONG_HASHES = 1024
 CHANCE = 0.25  # two unequal minima agree in their two lowest bits this often
-#: Pairs estimated this far below the threshold are still confirmed: five standard errors.
-MARGIN = 5 * (0.85 * 0.15 / HASHES) ** 0.5 / (1 - CHANCE)
-BLOCK = 2048
+BLOCK = 512
 
-_seeds = np.random.default_rng(7).integers(0, 1 << 32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
+_seeds = np.random.default_rng(7).integers(0, 1 << 32, (2, LONG_HASHES), dtype=np.uint64).astype(np.uint32)
 FACTORS, SHIFTS = _seeds[0] | np.uint32(1), _seeds[1]
 
+SIDE = ("node", "component", "n_shingles", "bands", "signature")
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, planes array<long>"
 
 
@@ -60,13 +60,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield combine(block.hashes[start:end], tuple(range(end - start))) if end > start else np.zeros(0, np.uint64)
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
+def minima(sets: list[np.ndarray], hashes: int = HASHES) -> np.ndarray:
     """Smallest value of every hash function over each (non-empty) set; one row per set."""
     starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((HASHES, len(sets)), np.uint32)
+    out = np.empty((hashes, len(sets)), np.uint32)
     hashed = np.empty_like(values)
-    for k in range(HASHES):
+    for k in range(hashes):
         np.multiply(values, FACTORS[k], out=hashed)
         np.add(hashed, SHIFTS[k], out=hashed)
         np.minimum.reduceat(hashed, starts, out=out[k])
@@ -84,12 +84,12 @@ def band_keys(low: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(low: np.ndarray) -> np.ndarray:
-    """The two lowest bits of every (scrambled) minimum, as bit planes of 64-bit integers."""
+    """The two lowest bits of every (scrambled) minimum: one bit plane after the other, as 64-bit integers."""
     scrambled = low * np.uint32(0x9E3779B1)
-    planes = np.zeros((len(low), 2, WORDS_PER_PLANE * 64), np.uint8)
-    planes[:, 0, :HASHES] = (scrambled >> np.uint32(30)) & 1
-    planes[:, 1, :HASHES] = scrambled >> np.uint32(31)
-    return np.packbits(planes, axis=2).view(np.int64).reshape(len(low), 2 * WORDS_PER_PLANE)
+    planes = np.zeros((len(low), 2, -(-low.shape[1] // 64) * 64), np.uint8)
+    planes[:, 0, :low.shape[1]] = (scrambled >> np.uint32(30)) & 1
+    planes[:, 1, :low.shape[1]] = scrambled >> np.uint32(31)
+    return np.packbits(planes, axis=2).view(np.int64).reshape(len(low), -1)
 
 
 def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
@@ -131,13 +131,26 @@ def _set_bytes(width: int):
     return run
 
 
-def estimated_similarity(left: Column, right: Column) -> Column:
-    """Similarity estimated from packed bits: the share of agreeing minima beyond chance."""
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 64):
+            part = batch.slice(start, 64)
+            low = minima([np.frombuffer(s.as_buffer(), np.uint64) for s in part.column(1)], LONG_HASHES)
+            yield pa.RecordBatch.from_arrays([part.column(0), _lists(packed_bits(low), np.ones(len(low), bool))], names=["node", "signature"])
+
+
+def may_reach(left: Column, right: Column, percent: int, hashes: int) -> Column:
+    """Whether packed signatures allow the similarity ``percent``.
+
+    The similarity is estimated as the share of agreeing minima beyond chance.
+    Pairs up to five standard errors below the threshold pass.
+    """
+    words = -(-hashes // 64)
     differing = sum(
-        F.bit_count((left[i].bitwiseXOR(right[i])).bitwiseOR(
-            left[i + WORDS_PER_PLANE].bitwiseXOR(right[i + WORDS_PER_PLANE])))
-        for i in range(WORDS_PER_PLANE))
-    return (1 - differing / F.lit(float(HASHES)) - CHANCE) / (1 - CHANCE)
+        F.bit_count((left[i].bitwiseXOR(right[i])).bitwiseOR(left[i + words].bitwiseXOR(right[i + words]))) for i in range(words))
+    agree = CHANCE + (1 - CHANCE) * percent / 100
+    least = agree - 5 * (agree * (1 - agree) / hashes) ** 0.5
+    return differing <= int((1 - least) * hashes)
 
 
 def _overlap(percent: int):
@@ -153,29 +166,6 @@ def _overlap(percent: int):
     return linked
 
 
-def _open_pairs(percent: int):
-    """Compare the members of one band, or of two blocks of it, that lie in different components."""
-    least = percent / 100 - MARGIN
-
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own = rows[rows.block == key[1]]
-        other = own if key[1] == key[2] else rows[rows.block == key[2]]
-        planes = np.array(other.planes.tolist(), np.int64).reshape(len(other), -1)
-        nodes, comps, sizes = other.node.to_numpy(), other.component.to_numpy(), other.n_shingles.to_numpy()
-        found = []
-        for node, comp, size, bits in zip(own.node, own.component, own.n_shingles, own.planes):
-            near = np.flatnonzero((comps != comp) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
-                                  & ((nodes > node) | (key[1] != key[2])))
-            if len(near):
-                differs = planes[near] ^ np.asarray(bits, np.int64)
-                differs = np.bitwise_count(differs[:, :WORDS_PER_PLANE] | differs[:, WORDS_PER_PLANE:]).sum(1)
-                near = near[(1 - differs / HASHES - CHANCE) / (1 - CHANCE) >= least]
-                found.append(np.column_stack((np.full(len(near), node), nodes[near])))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs.min(1) if len(pairs) else [], "b": pairs.max(1) if len(pairs) else []}, dtype="int64")
-    return run
-
-
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_right"))
@@ -215,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, do
     likely = (
         pairs.join(bits.select(F.col("node").alias("a"), F.col("planes").alias("_a")), "a")
         .join(bits.select(F.col("node").alias("b"), F.col("planes").alias("_b")), "b")
-        .where(estimated_similarity(F.col("_a"), F.col("_b")) >= percent / 100 - MARGIN).select("a", "b"))
+        .where(may_reach(F.col("_a"), F.col("_b"), percent, HASHES)).select("a", "b"))
     links = written(_confirm(likely, sets, percent), "near-duplicate-links")
     groups = written(connected_components(links), "near-duplicate-groups")
 
@@ -227,14 +217,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, do
                                    F.count(F.lit(1)).alias("_members"))
         .where("_low < _high").select("band", F.ceil(F.col("_members") / BLOCK).cast("int").alias("_blocks")),
         "near-duplicate-unsettled")
-    block = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
+    unsettled_members = written(placed.join(unsettled, "band"), "near-duplicate-open")
+    signatures = written(
+        sets.join(unsettled_members.select("node").distinct(), "node", "left_semi").mapInArrow(_long_signatures, "node long, signature array<long>"),
+        "near-duplicate-signatures")
+    sides = unsettled_members.join(nodes.select("node", "n_shingles", "bands"), "node").join(signatures, "node")
+    left = sides.select("band", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int").alias("block"),
+                        *[F.col(c).alias(f"a_{c}") for c in SIDE])
+    right = sides.select("band", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"),
+                         *[F.col(c).alias(f"b_{c}") for c in SIDE])
     compared = (
-        placed.join(unsettled, "band").join(nodes.select("node", "n_shingles", "planes"), "node")
-        .withColumn("block", block)
-        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select("band", F.least("block", "_with").alias("low_block"), F.greatest("block", "_with").alias("high_block"),
-                "block", "node", "component", "n_shingles", "planes")
-        .groupBy("band", "low_block", "high_block").applyInPandas(_open_pairs(percent), "a long, b long").distinct())
+        left.join(right, (left.band == right.band) & (left.block == right.block)
+                  & (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
+                  & (100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles"))
+                  & may_reach(F.col("a_signature"), F.col("b_signature"), percent, LONG_HASHES)
+                  & (F.array_min(F.array_intersect("a_bands", "b_bands")) == left.band))  # a pair counts in one of its bands
+        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     more = written(_confirm(compared.join(likely, ["a", "b"], "left_anti"), sets, percent), "near-duplicate-links")
     if not more.isEmpty():
         groups = written(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
