@@ -19,8 +19,8 @@ from .line_dedup import without_repeated_lines
 from .main_text import extract_main_text
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
-from .tables import word_count
 from .toxicity import fit_toxicity, toxicity_score
+from .words import word_count
 
 TOXIC_SCORE = 0.7
 SHARDS = 8

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import packed, running_total, word_count, written
+from .tables import packed, running_total, written
+from .words import word_count
 
 BLOCK_WORDS = 256
 CELLS = 1024

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 
-ROWS_PER_RANGE = 20_000
-
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
@@ -32,7 +30,7 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str, name:
     equal stretches are taken. Null groups form one group.
     """
     if ranges is None:
-        stretches = max(1, df.count() // ROWS_PER_RANGE)
+        stretches = 1 + int(df.count() ** 0.5)
         ranges = F.floor((F.shiftright(order[0], 16) + F.lit(1 << 47)) / F.lit(((1 << 48) // stretches) + 1))
     ranged = df.withColumn("_range", ranges.cast("long"))
     earlier = Window.partitionBy("_group").orderBy("_start_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,11 +46,6 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str, name:
     )
 
 
-def word_count(text: Column) -> Column:
-    """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def packed(df: DataFrame, key: str) -> DataFrame:
     """(key, row): whole rows in one column, so a join cannot clash with their names; ``row.*`` unpacks them."""
     return df.select(F.col(key).alias("key"), F.struct("*").alias("row"))

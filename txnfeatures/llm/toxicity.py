@@ -35,6 +35,8 @@ DISCOUNT = 0.75
 LETTERS = 64.0
 SLOTS = 1 << 22
 FLOOR = 4.0
+RECENT = 1 << 20
+COUNTED_BYTES = 1 << 22
 CURVE_ROWS = 20_000
 BEGIN, END = 1, 2
 SHORT_BITS = 5 * 8
@@ -80,20 +82,32 @@ class ToxicityModel:
     curve: np.ndarray
 
 
-def word_ratios(ratios: np.ndarray, block: WordBlock) -> np.ndarray:
-    """The log-likelihood ratio of every word of a block; each distinct word is looked up once."""
-    if not len(block.hashes):
-        return np.zeros(0)
-    _, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
-    grams, starts = letter_grams(block, first)
-    return np.add.reduceat(np.where(grams == 0, 0, ratios[slot_of(grams)]).astype(np.float64), starts)[inverse]
+class WordRatios:
+    """The log-likelihood ratio of words. Ratios of recent words are kept by hash, in a table of fixed size."""
 
+    def __init__(self, ratios: np.ndarray) -> None:
+        self.ratios = ratios
+        self.known, self.kept = np.zeros(RECENT, np.uint64), np.zeros(RECENT, np.float32)
 
-def evidence(ratios: np.ndarray, texts: pa.Array) -> np.ndarray:
+    def __call__(self, block: WordBlock) -> np.ndarray:
+        places = (block.hashes & np.uint64(RECENT - 1)).astype(np.int64)
+        found = self.kept[places]
+        new = np.flatnonzero(self.known[places] != block.hashes)
+        if len(new):
+            hashes, first, inverse = np.unique(block.hashes[new], return_index=True, return_inverse=True)
+            grams, starts = letter_grams(block, new[first])
+            fresh = np.add.reduceat(np.where(grams == 0, 0, self.ratios[slot_of(grams)]), starts)
+            found[new] = fresh[inverse]
+            places = (hashes & np.uint64(RECENT - 1)).astype(np.int64)
+            self.known[places], self.kept[places] = hashes, fresh
+        return found
+
+
+def evidence(ratios: WordRatios, texts: pa.Array) -> np.ndarray:
     """Per text: 1, the log of its mean excess ratio, of its share of telling words, and of their number."""
     rows = []
     for block in hash_words(texts, letters_only=True):
-        excess = np.maximum(word_ratios(ratios, block) - FLOOR, 0)
+        excess = np.maximum(ratios(block) - FLOOR, 0)
         owners, n = block.owners(), np.maximum(np.diff(block.bounds), 1)
         hits = np.bincount(owners, excess > 0, len(block))
         rows.append(np.column_stack((np.ones(len(block)), np.log(np.bincount(owners, excess, len(block)) / n + 1e-3),
@@ -104,7 +118,7 @@ def evidence(ratios: np.ndarray, texts: pa.Array) -> np.ndarray:
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for block in hash_words(batch.column(0), letters_only=True):
+        for block in hash_words(batch.column(0), letters_only=True, limit=COUNTED_BYTES):
             if not len(block.hashes):
                 continue
             owners = block.owners()
@@ -192,8 +206,9 @@ def fit_toxicity(labelled: DataFrame, curve_rows: int = CURVE_ROWS) -> ToxicityM
     shared = rows.sparkSession.sparkContext.broadcast(ratios)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordRatios(shared.value)
         for batch in batches:
-            found = evidence(shared.value, batch.column(0))
+            found = evidence(words, batch.column(0))
             yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in found.T), batch.column(1)], names=["a", "b", "c", "d", "toxic"])
 
     sample = rows.where("_part = 0").select("text", "toxic").mapInArrow(features, "a double, b double, c double, d double, toxic int")
@@ -208,7 +223,9 @@ def toxicity_score(model: ToxicityModel, text: Column, df: DataFrame) -> Column:
     shared, curve = df.sparkSession.sparkContext.broadcast(model.ratios), model.curve
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-np.clip(evidence(shared.value, texts) @ curve, -30, 30))))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordRatios(shared.value)
+        for texts in batches:
+            yield pa.array(1 / (1 + np.exp(-np.clip(evidence(words, texts) @ curve, -30, 30))))
 
     return score(text)

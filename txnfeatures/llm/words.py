@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.shipping import ship
 
 ship(__name__)
 
 SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
-#: The same word rule for Spark's regular expressions.
-SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -121,11 +121,11 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(codes * up[: len(codes)], starts) * down[starts])
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray, letters_only: bool = False) -> Iterator[WordBlock]:
-    """Word hashes of all texts, in blocks of about a megabyte."""
+def hash_words(texts: pa.Array | pa.ChunkedArray, letters_only: bool = False, limit: int = BLOCK_BYTES) -> Iterator[WordBlock]:
+    """Word hashes of all texts, in blocks of at most ``limit`` bytes or one text."""
     codes, dropped = byte_classes(letters_only)
     data, offsets = text_bytes(texts)
-    for first, last in blocks(offsets):
+    for first, last in blocks(offsets, limit):
         part, edges = data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
         if letters_only:
             keep = ~dropped[part]
@@ -153,3 +153,21 @@ def combine(hashes: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
     for k, place in enumerate(places):
         total += hashes[place: place + n] * _PLACES[k]
     return mix(total)
+
+
+@F.arrow_udf(T.LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Number of runs of characters other than ASCII white space; 0 for null."""
+    counts = []
+    spaces = np.zeros(256, bool)
+    spaces[list(SPACES)] = True
+    data, offsets = text_bytes(texts)
+    for first, last in blocks(offsets):
+        part, edges = data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
+        inside = ~spaces[part]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        heads = edges[:-1][edges[:-1] < len(part)]
+        begins[heads] = inside[heads]
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(begins), edges)))
+    return pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64), pa.int64())
