@@ -89,7 +89,7 @@ def packed_bits(low: np.ndarray) -> np.ndarray:
     planes = np.zeros((len(low), 2, -(-low.shape[1] // 64) * 64), np.uint8)
     planes[:, 0, :low.shape[1]] = (scrambled >> np.uint32(30)) & 1
     planes[:, 1, :low.shape[1]] = scrambled >> np.uint32(31)
-    return np.packbits(planes, axis=2).view(np.int64).reshape(len(low), -1)
+    return np.packbits(planes, axis=2).view(np.int64).reshape(len(low), planes.shape[2] // 32)
 
 
 def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
