@@ -25,9 +25,10 @@ from txnfeatures.operators import profiling as P
 from txnfeatures.operators import reports as RP
 from txnfeatures.operators import sampling as Z
 from txnfeatures.operators import selection as SEL
-from txnfeatures.plans import build_jobs, data_jobs, encoding_jobs
+from txnfeatures.plans import build_jobs, data_jobs, encoding_jobs, feature_jobs
 from txnfeatures.sources import csv_batch
 from txnfeatures.sources import tables as S
+from txnfeatures.sources.stages import cached_stage
 from txnfeatures.streaming import csv_ingest
 from txnfeatures.streaming import jobs as stream_jobs
 
@@ -279,3 +280,43 @@ def test_resumed_build_reuses_finished_stages(spark):
     assert tables["features_train"].count() == tables["merged_train"].count()
     _, again = build_jobs.feature_build(spark, folder, root, select=False)
     assert {st for _, st, _ in again} == {"reused"}
+
+
+def test_damaged_stages_are_computed_again(spark, tmp_path):
+    def stage(log):
+        return cached_stage(spark, str(tmp_path), "numbers", lambda: spark.range(0, 1000, 1, 4).selectExpr("id", "id * 7 AS seven"), log)
+
+    log = []
+    for damage in (None, "nothing", "lost file", "overwritten data"):
+        attempt = max((tmp_path / "numbers").iterdir()) if damage else None
+        part = sorted(attempt.glob("part-*"))[0] if damage else None
+        if damage == "lost file":
+            part.unlink()
+        elif damage == "overwritten data":
+            data = bytearray(part.read_bytes())
+            data[4:200] = b"\xff" * 196
+            part.write_bytes(bytes(data))
+        assert stage(log).count() == 1000
+    assert [status for _, status, _ in log] == ["computed", "reused", "computed", "computed"]
+
+
+def test_only_an_absent_identity_table_is_left_out(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "train_transaction.parquet"))
+    assert S.parquet_scan(spark, str(tmp_path))[1] is None
+    (tmp_path / "train_identity.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        S.parquet_scan(spark, str(tmp_path))[1].count()
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, tmp_path):
+    spark.range(0, 100, 1, 5).write.parquet(str(tmp_path / "many.parquet"))
+    query = stream_jobs.table_stream(spark, str(tmp_path), "many").writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")) \
+        .trigger(availableNow=True).start(str(tmp_path / "sink"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "sink")).distinct().count() == 100
+
+
+def test_scans_of_per_card_jobs_stay_narrow(spark):
+    for job in (feature_jobs.card_velocity, feature_jobs.amount_deviation, feature_jobs.amount_rank):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "V80" not in plan

@@ -213,12 +213,12 @@ def category_for(name: str) -> str:
 
 
 def keyed_join(df: DataFrame, table: DataFrame, keys: list[str], defaults: dict[str, Column] | None = None,
-               on_keyed=None, salt_buckets: int = 1024) -> DataFrame:
+               on_keyed=None) -> DataFrame:
     """Left-join a lookup keyed by ``keys`` without sending null-key rows to one task.
 
     Rows with a null key cannot match, but hash partitioning would put them
     all in one partition. A salt column joins the keys: 0 for keyed rows, a
-    hashed value in 1..salt_buckets for the others, and 0 on every lookup row.
+    hash of the row's id and time for the others, and 0 on every lookup row.
     Null-key rows spread over many partitions and still match nothing. It is
     one join, so the upstream plan runs once. ``on_keyed`` may add a window
     partitioned by ``keys + ["_salt"]``, which reuses the join's partitioning.
@@ -228,10 +228,10 @@ def keyed_join(df: DataFrame, table: DataFrame, keys: list[str], defaults: dict[
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else (cond & c)
-    salt = F.when(cond, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)) + 1)
-    joined = df.withColumn("_salt", salt.cast("int")).join(
-        table.withColumn("_salt", F.lit(0)), [*keys, "_salt"], "left")
+    marks = [c for c in (C.ID, C.TIME) if c in df.columns] or df.columns  # few columns, so scans stay narrow
+    salt = F.when(cond, F.lit(0)).otherwise(F.xxhash64(*[F.col(c) for c in marks]))
+    joined = df.withColumn("_salt", salt.cast("long")).join(
+        table.withColumn("_salt", F.lit(0).cast("long")), [*keys, "_salt"], "left")
     if on_keyed is not None:
         joined = on_keyed(joined)
     if defaults:

@@ -46,8 +46,11 @@ def seeded_take(df: DataFrame, k: int, seed: int = 42, tiebreak: Sequence[str] =
         counts = window.groupBy(F.expr(f"({DRAW} - {lo}) div {width}").alias("b")).count().collect()
         counts = sorted((int(r["b"]), int(r["count"])) for r in counts)
         total = sum(c for _, c in counts)
-        if total <= need or total <= SMALL or width == 1:
-            pieces.append(window.orderBy(DRAW, *tiebreak).limit(min(need, total)))
+        if total <= need:  # all rows are wanted, so none has to be sorted
+            pieces.append(window)
+            break
+        if total <= SMALL or width == 1:
+            pieces.append(window.orderBy(DRAW, *tiebreak).limit(need))
             break
         below = 0
         for b, c in counts:

@@ -32,9 +32,9 @@ from ..operators import correlation as K
 from ..operators import profiling as P
 from ..operators import selection as Z
 from ..operators.joins import identity_join
-from ..session import path_exists, run_dir, write_text
+from ..session import run_dir, write_text
 from ..sources import tables as S
-from ..sources.stages import cached_stage
+from ..sources.stages import attempts, cached_stage, list_files, listed_files_remain, new_attempt
 from .pipeline import FeaturePipeline
 
 STAGES = ("clean_train_transaction", "clean_train_identity", "clean_test_transaction", "clean_test_identity",
@@ -48,15 +48,22 @@ ROW_KEY = "_row"
 
 
 def _fit_stage(spark: SparkSession, root: str, train: DataFrame, log: list) -> FeaturePipeline:
-    path = f"{root}/model/state"
-    if path_exists(spark, f"{root}/model/_DONE"):
-        log.append(("model", "reused", 0))
-        return FeaturePipeline.load(spark, path)
-    model = FeaturePipeline().fit(train)
-    model.save(spark, path)
-    write_text(spark, f"{root}/model/_DONE", "")
+    for name in attempts(spark, f"{root}/model"):
+        path = f"{root}/model/{name}"
+        if listed_files_remain(spark, path):
+            try:
+                model = FeaturePipeline.load(spark, path)
+                for table in (model.encoder.stats, model.email.table, model.family.table):
+                    table.write.format("noop").mode("overwrite").save()
+            except (PySparkException, Py4JJavaError, ValueError):  # a damaged model is fitted again
+                continue
+            log.append(("model", "reused", 0))
+            return model
+    path = f"{root}/model/{new_attempt()}"
+    FeaturePipeline().fit(train).save(spark, path)
+    list_files(spark, path)
     log.append(("model", "computed", 0))
-    return model
+    return FeaturePipeline.load(spark, path)  # stored tables, so that the fit does not run again on every use
 
 
 def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str | None = None,
@@ -151,6 +158,7 @@ def feature_engineering_train_test(spark: SparkSession, folder: str) -> DataFram
         merged[split] = spark.read.parquet(f"{out}/{split}_merged")
     model = FeaturePipeline().fit(merged["train"].drop(ROW_KEY))
     model.save(spark, f"{out}/model")
+    model = FeaturePipeline.load(spark, f"{out}/model")
     model.transform(merged["train"], training_rows=True, row_key=ROW_KEY).write.parquet(f"{out}/train_features")
     model.transform(merged["test"], training_rows=False, row_key=ROW_KEY).write.parquet(f"{out}/test_features")
     a = spark.read.parquet(f"{out}/train_features").withColumn("split", F.lit("train"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import path_exists
+
 TRAIN_TRANSACTION = "train_transaction"
 TEST_TRANSACTION = "test_transaction"
 TRAIN_IDENTITY = "train_identity"
@@ -22,14 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, folder: str, split: str = "train",
                  identity: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """The transaction table of a split and, when present, its identity table."""
+    """The transaction table of a split and, when present, its identity table.
+
+    Only an absent path counts as no identity table; one that cannot be read raises.
+    """
     txn = read_table(spark, folder, f"{split}_transaction")
     ident = None
-    if identity:
-        try:
-            ident = read_table(spark, folder, f"{split}_identity")
-        except Exception:  # an absent identity table is allowed
-            ident = None
+    if identity and path_exists(spark, table_path(folder, f"{split}_identity")):
+        ident = read_table(spark, folder, f"{split}_identity")
     return txn, ident
 
 

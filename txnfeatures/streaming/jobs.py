@@ -15,18 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import config as C
 from ..functions import columns as X
 from ..operators import encoding as E
-from ..session import run_dir
+from ..session import is_folder, run_dir
 from ..sources import tables as S
 from . import csv_ingest
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a file stream (the folder, filtered to the table's file)."""
+    """A stored table read as a file stream, whether it is a folder of part files or a single file."""
     schema = S.read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = S.table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_ingest_csv_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_ingest_csv_batch(spark: SparkSession, folder: str) -> DataFrame:
 def start_scoring(spark: SparkSession, source: DataFrame, encoder: E.CategoryEncoder, sink: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score a stream with a fitted encoder into a Parquet sink (exactly once through its commit log)."""
-    scored = encoder.transform(source, fallback="weighted", broadcast_rows=2**62).select(
+    scored = encoder.transform(source, fallback="weighted").select(
         C.ID, *E.encoder_names(encoder.columns))
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
