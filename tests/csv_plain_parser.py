@@ -24,14 +24,16 @@ def tidy(line: str) -> str:
 
 
 def split(line: str) -> list[str]:
-    """Split on commas followed by an even number of double quotes, then drop the quotes."""
-    fields, start = [], 0
-    for i, ch in enumerate(line):
-        if ch == "," and line[i + 1:].count('"') % 2 == 0:
-            fields.append(line[start:i])
-            start = i + 1
-    fields.append(line[start:])
-    return [f.replace('"', "") for f in fields]
+    """Split on commas outside double quotes, paired from the left, and drop the quotes."""
+    fields, quoted = [""], False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        elif ch == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += ch
+    return fields
 
 
 def number_text(s: str):

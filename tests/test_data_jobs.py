@@ -6,6 +6,7 @@ pandas versions, exact round trips or their stated error bounds.
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 import tempfile
@@ -67,6 +68,14 @@ def test_csv_parse_odd_lines_match_plain_parser(spark):
     assert parsed[9].TransactionID == 106 and parsed[9].TransactionAmt == 7.0
 
 
+def test_csv_fields_match_the_standard_parser(spark):
+    # Made-up lines; an unclosed quote holds the rest of its line.
+    lines = ["a,b,c", 'a,"b,c",d', 'a,"b,c', '"a","b","c,d', ",,", '"",x,""', "a", '"x,y",",",z,"1,2,3"']
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "i int, line string")
+    got = df.orderBy("i").select(csv_batch.split_fields(F.col("line")).alias("f")).collect()
+    assert [r.f for r in got] == [next(csv.reader([text])) for text in lines]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_csv_parse_of_stored_lines_matches_plain_parser(spark, scale):
     folder = data_dir(scale)
@@ -101,6 +110,24 @@ def test_stream_ingest_survives_a_restart_without_loss_or_duplicates(spark):
     assert csv_ingest.read_quarantine(spark, f"{work}/sink").count() == batch_bad.count()
 
 
+def test_stream_ingest_accepts_headers_that_arrive_late(spark):
+    # Made-up lines of two files. Batches are in reverse order, a header is repeated, and one batch is replayed.
+    def data(i):
+        return f"{i},5000,1.0,W,12,1.0,2.0,visa,3.0,debit,87.0,87.0,,,d.example,,1,1,0,T,T,T"
+
+    rows = [*line_rows(["", HEADER, *map(data, range(1, 6)), "bad,line"], "a.csv"),
+            *line_rows([HEADER, *map(data, range(11, 15))], "b.csv")]
+    rows += [rows[1], rows[3]]
+    lines = pd.DataFrame(rows)
+    want_good, want_bad = csv_batch.parse_lines(spark.createDataFrame(lines))
+    out = tempfile.mkdtemp(prefix="late-headers-")
+    for batch_id, part in enumerate(np.array_split(np.arange(len(rows))[::-1], 3)):
+        for _ in range(2 if batch_id == 1 else 1):
+            csv_ingest.process_batch(spark, spark.createDataFrame(lines.iloc[part]), batch_id, out)
+    assert rows_of(csv_ingest.read_rows(spark, out).toPandas()) == rows_of(want_good.toPandas())
+    assert rows_of(csv_ingest.read_quarantine(spark, out).toPandas()) == rows_of(want_bad.toPandas())
+
+
 def test_stream_hourly_activity_counts_late_rows(spark):
     folder = data_dir("odd")
     got = stream_jobs.stream_card_hourly_activity(spark, folder)

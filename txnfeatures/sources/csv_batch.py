@@ -8,6 +8,7 @@ generation. The steps are:
   nothing. A leading byte-order mark and one trailing carriage return are
   dropped.
 * Fields split on commas outside double quotes, and the quotes are stripped.
+  Quotes are paired from the left, so an unclosed quote holds the rest of its line.
 * A data line is good when it has exactly as many fields as the header
   columns and its id and time parse as integers. Every other data line is
   quarantined with a reason.
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 THOUSANDS = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
 INTEGER = r"^[+-]?[0-9]+$"
 ZERO_FRACTION = r"^([+-]?[0-9]+)\.0*$"
@@ -38,6 +38,16 @@ def tidy_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line, without quotes, in time linear in the line's length.
+
+    Every second piece between quotes lies outside them. Commas there become
+    line feeds, which a single line cannot hold, and those cut the fields.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece))
+    return F.split(F.array_join(pieces, ""), "\n", -1)
+
+
 def _number_text(field: Column) -> Column:
     """Trimmed numeric text with thousands separators removed; null for null spellings."""
     s = F.trim(field)
@@ -81,8 +91,7 @@ def classify(lines: DataFrame, header_table: DataFrame,
     tidy = tidy_line(F.col("line"))
     joined = lines.join(header_table, "file_name", "left")
     data = joined.where((F.trim(tidy) != "") & (F.col("line_no") != F.coalesce(F.col("_header_no"), F.lit(-1))))
-    parts = F.split(tidy, SPLIT_OUTSIDE_QUOTES, -1)
-    data = data.withColumn("_fields", F.transform(parts, lambda p: F.regexp_replace(p, '"', "")))
+    data = data.withColumn("_fields", split_fields(tidy))
     typed = {}
     for i, (name, kind) in enumerate(columns):
         field = F.col("_fields")[i]

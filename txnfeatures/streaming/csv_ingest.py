@@ -1,20 +1,18 @@
 """Streaming ingest of landed CSV lines, with checkpointed restarts.
 
-Lines arrive in any grouping of micro-batches, and a file's lines may be
-split across them. Each micro-batch goes through the batch parser
-(:mod:`txnfeatures.sources.csv_batch`). Per file, the header is the
-non-blank line with the smallest line number seen so far; those header
-numbers are kept in a small table keyed by file.
+Lines arrive in any grouping and order of micro-batches, and a file's lines
+may be split across them. Each micro-batch goes through the batch parser
+(:mod:`txnfeatures.sources.csv_batch`). A file's header is its non-blank line
+with the smallest line number. Until the whole file has arrived that is
+provisional, so the header lines themselves are stored per file. They join the
+file's next micro-batch: if a smaller line number arrives, the old header is
+parsed there as the data line it turned out to be.
 
 Exactly once: ``foreachBatch`` writes batch ``N`` into folders named
 ``batch_id=N``, overwriting them. If Spark replays a batch after a failure,
 the replay replaces its own earlier output instead of adding to it. The
 checkpoint records which batches are complete, so a restart continues after
 the last one.
-
-One limit: if a file's header line arrives in a later micro-batch than some
-of its data lines, those earlier lines are judged against the header known at
-the time.
 """
 
 from __future__ import annotations
@@ -22,36 +20,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import path_exists
 from ..sources import csv_batch
 
 
-def _known_headers(spark: SparkSession, headers_dir: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, headers_dir):
-        return None
-    known = spark.read.parquet(headers_dir)
-    return known.where(F.col("batch_id") < batch_id).groupBy("file_name").agg(
-        F.min("_header_no").alias("_known_no"))
+LINE_COLUMNS = ("file_name", "line_no", "line", "received_at")
+
+
+def _known_headers(spark: SparkSession, headers_dir: str, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Header lines, as of the batches before this one, of the files that have lines in this one."""
+    schema = StructType([*lines.schema.fields, StructField("batch_id", LongType())])
+    known = spark.read.schema(schema).parquet(headers_dir).where(F.col("batch_id") < batch_id)
+    latest = known.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+    return known.join(latest, ["file_name", "batch_id"]).join(
+        lines.select("file_name").distinct(), "file_name", "left_semi").select(*LINE_COLUMNS)
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch and write its typed rows, quarantine and new headers."""
+    """Parse one micro-batch and write its typed rows, its quarantine and the headers that it changed."""
     headers_dir = f"{out_dir}/headers"
-    batch_heads = csv_batch.headers(lines)
-    known = _known_headers(spark, headers_dir, batch_id)
-    if known is not None:
-        merged = batch_heads.join(known, "file_name", "full_outer").select(
-            "file_name", F.least("_header_no", "_known_no").alias("_header_no"))
-    else:
-        merged = batch_heads
-    merged = merged.cache()
-    classified = csv_batch.classify(lines, merged)
+    lines = lines.select(*LINE_COLUMNS)
+    candidates = lines.withColumn("_new", F.lit(True))
+    if path_exists(spark, headers_dir):
+        candidates = candidates.union(_known_headers(spark, headers_dir, lines, batch_id).withColumn("_new", F.lit(False)))
+    candidates = candidates.persist()
+    heads = csv_batch.headers(candidates)
+    classified = csv_batch.classify(candidates, heads)
     csv_batch.typed_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
     csv_batch.quarantine_rows(classified).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine/batch_id={batch_id}")
-    merged.write.mode("overwrite").parquet(f"{headers_dir}/batch_id={batch_id}")
-    merged.unpersist()
+    header_lines = candidates.join(heads, "file_name").where(F.col("line_no") == F.col("_header_no"))
+    changed = header_lines.where("_new").select("file_name").distinct()
+    header_lines.join(changed, "file_name", "left_semi").select(*LINE_COLUMNS).write.mode("overwrite").parquet(
+        f"{headers_dir}/batch_id={batch_id}")
+    candidates.unpersist()
 
 
 def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
