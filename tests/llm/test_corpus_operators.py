@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnfeatures.llm.chat_formatting import rotated_dialogues
 from txnfeatures.llm.chunk_fingerprints import edit_resistance, text_fingerprints
+from txnfeatures.llm.components import connected_components
 from txnfeatures.llm.decontamination import benchmark_overlaps, without_benchmark
 from txnfeatures.llm.hilbert_sharding import equal_runs, hilbert_index, sharded_documents, with_curve
 from txnfeatures.llm.license_scan import SENTENCES, license_matches, scan
@@ -63,6 +64,20 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, 200 + i) for i in range(1, 30)] + [(300, 301), (301, 300), (302, 302)]
+    links += [(rng.randint(400, 460), rng.randint(400, 460)) for _ in range(45)]
+    smallest = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(smallest.items())
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_near_duplicate_filter_keeps_columns_and_odd_rows(spark):
     docs = _docs(spark, ["a b c d e f", "a b c d e f", None, ""]).union(_docs(spark, ["no id at all here"]).withColumn("doc_id", F.lit(None).cast("long")))
     kept = without_near_duplicates(docs)

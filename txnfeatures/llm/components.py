@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from .tables import written
 
 
-def _state(links: DataFrame) -> tuple[int, int]:
-    row = links.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40)))).first()
-    return row[0], row[1] or 0
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node links to one other node at most, and no node that is linked to has a link of its own."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1").isEmpty()
 
 
 def _toward_smallest(links: DataFrame) -> DataFrame:
@@ -33,17 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
     Each round is a few joins and aggregations over the remaining links; the
-    number of rounds grows with the logarithm of the longest chain. No links
-    give an empty table.
+    number of rounds grows with the logarithm of the longest chain. Links that
+    already lead from every node to its smallest need none. No links give an
+    empty table.
     """
     links = written(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "component-links")
-    state = _state(links)
-    while state[0]:
+    while not _are_stars(links):
         links = _toward_smallest(links)
-        state, previous = _state(links), state
-        if state == previous:
-            break
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(links.select("b", "b").distinct())
