@@ -7,6 +7,7 @@ pandas versions, exact round trips or their stated error bounds.
 from __future__ import annotations
 
 import csv
+import json
 import math
 import os
 import tempfile
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 import csv_plain_parser as plain
 from compare import data_dir, rows_of
+from txnfeatures.config import FeatureConfig
 from txnfeatures.operators import alignment as L
 from txnfeatures.operators import anomaly as Y
 from txnfeatures.operators import catalog as G
@@ -290,10 +292,57 @@ def test_selection_reasons_hold(spark):
 
 def test_score_csv_batch_reloads_state(spark):
     folder = data_dir("odd")
+    train = S.read_table(spark, folder, S.TRAIN_TRANSACTION).select("ProductCD", "P_emaildomain", "isFraud").toPandas()
     scored = encoding_jobs.score_csv_batch(spark, folder)
     good, _ = csv_batch.parse_lines(S.read_table(spark, folder, S.CSV_BATCH))
     assert scored.count() == good.count()
-    assert scored.where("ProductCD_frequency IS NULL OR email_frequency IS NULL").count() == 0
+    product = train.groupby("ProductCD").isFraud.agg(["sum", "count"])
+    rates = (product["sum"] + 10 * train.isFraud.mean()) / (product["count"] + 10)
+    unseen = train.ProductCD.map(rates).fillna(train.isFraud.mean()).mean()
+    email = train.groupby("P_emaildomain").isFraud.agg(["mean", "count"])
+    rows = good.select("TransactionID", "ProductCD", "P_emaildomain").toPandas()
+    want = sorted((r.TransactionID, round(rates.get(r.ProductCD, unseen), 9), product["count"].get(r.ProductCD, 1),
+                   round(email["mean"].get(r.P_emaildomain, email["mean"].mean()), 9), email["count"].get(r.P_emaildomain, 1))
+                  for r in rows.itertuples())
+    got = sorted((r.TransactionID, round(r.ProductCD_fraud_rate_smooth, 9), r.ProductCD_frequency,
+                  round(r.email_fraud_rate, 9), r.email_frequency) for r in scored.collect())
+    assert got == want
+
+
+def test_build_writes_metadata_and_fits_a_damaged_model_again(spark, tmp_path):
+    config = FeatureConfig(forest_trees=5)
+    root = str(tmp_path / "build")
+    tables, _ = build_jobs.feature_build(spark, data_dir("sf0.001"), root, config=config)
+    features, selected = tables["features_train"].columns, tables["selected_train"].columns
+    assert set(selected) < set(features) and "isFraud" in selected and "isFraud" not in tables["selected_test"].columns
+    assert tables["selected_train"].count() == tables["merged_train"].count()
+
+    catalog = build_jobs.export_metadata(spark, tables, str(tmp_path / "metadata"))
+    assert catalog.count() > 0
+    listed = (tmp_path / "metadata/feature_list.txt").read_text().split()
+    assert set(selected) - {"isFraud", "TransactionID"} == set(listed) - {"TransactionID"}
+    mapping = json.loads((tmp_path / "metadata/column_mapping.json").read_text())
+    assert "hour_sin" not in mapping["original_columns"] and "ProductCD" in mapping["original_features"]
+    build_jobs.export_csv(tables, str(tmp_path / "csv"))
+    assert S.csv_scan(spark, str(tmp_path / "csv/selected_test.csv")).count() == tables["selected_test"].count()
+
+    part = next((tmp_path / "build/model").glob("*/category_encoder/stats/part-*"))
+    part.write_bytes(b"\xff" * part.stat().st_size)
+    _, log = build_jobs.feature_build(spark, data_dir("sf0.001"), root, stop_after="model", config=config)
+    assert {stage: status for stage, status, _ in log}.pop("model") == "computed"
+
+
+def test_build_reads_csv_tables(spark, tmp_path):
+    stored = {}
+    for split in ("train", "test"):
+        for kind in ("transaction", "identity"):
+            df = S.read_table(spark, data_dir("sf0.001"), f"{split}_{kind}")
+            df.write.option("header", True).csv(str(tmp_path / f"{split}_{kind}.csv"))
+            stored[f"{split}_{kind}"] = df
+    tables, _ = build_jobs.feature_build(spark, str(tmp_path), str(tmp_path / "build"), stop_after="merged_test", file_format="csv")
+    ids = stored["train_transaction"].select("TransactionID").distinct()
+    assert tables["merged_train"].select("TransactionID").exceptAll(ids).isEmpty()
+    assert tables["merged_train"].count() == ids.count()
 
 
 def test_resumed_build_reuses_finished_stages(spark):
@@ -329,10 +378,10 @@ def test_damaged_stages_are_computed_again(spark, tmp_path):
 
 def test_only_an_absent_identity_table_is_left_out(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "train_transaction.parquet"))
-    assert S.parquet_scan(spark, str(tmp_path))[1] is None
+    assert S.split_tables(spark, str(tmp_path))[1] is None
     (tmp_path / "train_identity.parquet").write_text("not a table")
     with pytest.raises(Exception, match="(?i)parquet"):
-        S.parquet_scan(spark, str(tmp_path))[1].count()
+        S.split_tables(spark, str(tmp_path))[1].count()
 
 
 def test_a_table_of_part_files_streams_like_a_single_file(spark, tmp_path):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from txnfeatures.config import FeatureConfig
 from txnfeatures.operators.joins import identity_join
 from txnfeatures.plans.pipeline import FeaturePipeline
 from txnfeatures.sources import tables as S
@@ -13,13 +16,13 @@ FAMILIES = ["TransactionDT_hour", "is_weekend", "hour_sin", "velocity_1h", "velo
             "TransactionAmt_log", "ends_with_95", "card_amt_median", "card_amt_p95", "amt_rank_within_card",
             "amt_zscore", "TransactionAmt_consistency", "is_mobile", "browser_type", "os_type", "is_free_email",
             "card_product_combo", "addr_mismatch", "dist_ratio", "ProductCD_fraud_rate_smooth", "M3_frequency",
-            "email_fraud_rate", "card_family_count", "card_family_amt_interaction", "velocity_amt_interaction",
+            "email_fraud_rate", "card_family_count", "card_family_amt_interaction", "velocity_amt_interaction", "TransactionDT_time_of_day", "addr1_addr2_combo",
             "anomaly_score", "isolation_anomaly"]
 
 
 def test_keyed_path_equals_wide_path(spark, tmp_path):
     folder = data_dir("sf0.001")
-    txn, ident = S.parquet_scan(spark, folder, "train")
+    txn, ident = S.split_tables(spark, folder, "train")
     path = str(tmp_path / "merged")
     identity_join(txn, ident).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     merged = spark.read.parquet(path)
@@ -31,3 +34,19 @@ def test_keyed_path_equals_wide_path(spark, tmp_path):
     assert wide.count() == merged.count()
     assert wide.select(*cols).exceptAll(keyed.select(*cols)).count() == 0
     assert set(FAMILIES) <= set(wide.columns)
+
+
+def test_settings_change_the_features(spark, tmp_path):
+    txn, ident = S.split_tables(spark, data_dir("sf0.001"), "train")
+    identity_join(txn, ident).write.parquet(str(tmp_path / "merged"))
+    merged = spark.read.parquet(str(tmp_path / "merged"))
+    config = FeatureConfig(forest_trees=5, calendar_origin="2018-03-03 12:00:00", min_category_frequency=10**6,
+                           crosses=(("card4", "card6"),))
+    FeaturePipeline(config).fit(merged).save(spark, str(tmp_path / "model"))
+    out = FeaturePipeline.load(spark, str(tmp_path / "model")).transform(merged, training_rows=True)
+    assert "card4_card6_combo" in out.columns and "addr1_addr2_combo" not in out.columns
+    row = out.where("TransactionDT >= 0 AND ProductCD IS NOT NULL").select(
+        "TransactionDT", "TransactionDT_dayofweek", "ProductCD", "card4_card6_combo").first()
+    instant = datetime(2018, 3, 3, 12) + timedelta(seconds=row.TransactionDT)
+    assert row.TransactionDT_dayofweek == instant.weekday()
+    assert row.ProductCD == "rare" and row.card4_card6_combo != "rare_rare"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import data_dir
-from txnfeatures.plans import feature_jobs
+from txnfeatures.plans import encoding_jobs, feature_jobs
 
 
 def plan_of(df) -> str:
@@ -29,3 +29,11 @@ def test_feature_plans_stay_in_the_jvm(spark):
                 feature_jobs.amount_patterns, feature_jobs.behavior_consistency):
         plan = plan_of(job(spark, folder))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_encoded_rows_come_from_one_scan(spark):
+    """Fitted counts are stored, so that attaching them does not read the training rows again."""
+    folder = data_dir("sf0.001")
+    for job in (encoding_jobs.target_encoding, encoding_jobs.frequency_encoding):
+        scans = [line for line in plan_of(job(spark, folder)).splitlines() if "FileScan" in line]
+        assert sum("train_transaction" in line for line in scans) == 1

@@ -69,9 +69,6 @@ CSV_COLUMNS = (
     ("M1", "string"), ("M2", "string"), ("M3", "string"),
 )
 
-# Text spellings that mean "no value" in a numeric CSV field.
-CSV_NULL_TOKENS = ("", "nan", "n/a", "null", "-")
-
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 SECONDS_PER_WEEK = 604800
@@ -91,6 +88,9 @@ class FeatureConfig:
     amount_percentiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.95)
     encoded_columns: tuple[str, ...] = ENCODED_COLUMNS
     calendar_origin: str = "2017-12-01 00:00:00"
+    # Column pairs crossed as "<a>_<b>_combo".
+    crosses: tuple[tuple[str, str], ...] = (
+        ("ProductCD", "card4"), ("P_emaildomain", "R_emaildomain"), ("addr1", "addr2"))
     epsilon: float = 1e-6
     # Floor hour and day before deriving flags (the default keeps them fractional).
     floor_clock: bool = False

@@ -129,7 +129,7 @@ def class_contrast(df: DataFrame, features: Sequence[str], label: str = C.LABEL)
     corr = F.when((F.col("vv") > 0) & (F.col("vy") > 0), F.col("cov") / F.sqrt(F.col("vv") * F.col("vy")))
     return order.join(stats, "feature", "left").orderBy("_pos").select(
         "feature", "mean_fraud", "mean_normal", F.abs(F.col("mean_fraud") - F.col("mean_normal")).alias("difference"),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("correlation"))
+        F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("correlation"))
 
 
 def importance_insights(scores: list[tuple[str, float]]) -> dict:

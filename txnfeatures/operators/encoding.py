@@ -8,11 +8,11 @@
 
 Fitting is one grouped aggregate over an unpivoted ``(column, value)`` table,
 partially combined map-side, so a hot value never reaches one task. The fitted
-state is a small lookup table plus a few scalars. It is written as Parquet
-and JSON, and re-read for scoring. At transform time, a lookup is broadcast
-only while its row count, known from the fit, stays under
-``broadcast_rows``. Above that it is joined by shuffle, and rows with a null
-key stay out of the shuffle.
+state is a lookup table plus a few scalars. Fitting writes the table to the
+shared folder, so the training rows are read once however many columns are
+encoded. Spark chooses the join from the size of the written table: a small
+one is broadcast, a large one is joined by shuffle, where rows with a null key
+spread over many partitions.
 """
 
 from __future__ import annotations
@@ -26,16 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import columns as X
-from ..session import read_text, write_text
-
-BROADCAST_ROWS = 2_000_000
-
-
-def _attach(df: DataFrame, lookup: DataFrame, key: str, rows: int, broadcast_rows: int) -> DataFrame:
-    """Left-join a fitted lookup on one key; broadcast only below the row limit."""
-    if rows <= broadcast_rows:
-        return df.join(F.broadcast(lookup), key, "left")
-    return X.keyed_join(df, lookup, [key])
+from ..session import read_text, stored, write_text
 
 
 @dataclass
@@ -48,7 +39,6 @@ class CategoryEncoder:
     prior: float | None = None
     train_rows: int = 0
     defaults: dict[str, float] = field(default_factory=dict)
-    sizes: dict[str, int] = field(default_factory=dict)
     stats: DataFrame | None = None
 
     def fit(self, train: DataFrame) -> "CategoryEncoder":
@@ -63,10 +53,10 @@ class CategoryEncoder:
         self.train_rows, self.prior = int(totals["rows"]), float(totals["p"])
         stats = grouped.where(F.col("value").isNotNull()).withColumn(
             "enc", (F.col("s") + F.lit(self.alpha * self.prior)) / (F.col("n") + F.lit(self.alpha)))
-        self.stats = stats.select("column", "value", F.col("n").cast("long").alias("n"),
-                                  F.col("s").cast("long").alias("s"), "enc")
+        self.stats = stored(stats.select("column", "value", F.col("n").cast("long").alias("n"),
+                                         F.col("s").cast("long").alias("s"), "enc"), "category-encoder")
         summary = self.stats.groupBy("column").agg(
-            F.count(F.lit(1)).alias("values"), F.sum("n").alias("rows"),
+            F.sum("n").alias("rows"),
             F.sum(F.col("n") * F.col("enc")).alias("weighted")).collect()
         by_column = {r["column"]: r for r in summary}
         for c in self.columns:
@@ -75,15 +65,13 @@ class CategoryEncoder:
             weighted = float(r["weighted"]) if r else 0.0
             nulls = self.train_rows - seen_rows
             self.defaults[c] = (weighted + nulls * self.prior) / self.train_rows if self.train_rows else None
-            self.sizes[c] = int(r["values"]) if r else 0
         return self
 
     def lookup(self, column: str) -> DataFrame:
         return self.stats.where(F.col("column") == column).select(
             F.col("value").alias(column), "n", "s", "enc")
 
-    def transform(self, df: DataFrame, fallback: str = "weighted", leave_one_out: bool = False,
-                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    def transform(self, df: DataFrame, fallback: str = "weighted", leave_one_out: bool = False) -> DataFrame:
         """Add ``{c}_fraud_rate_smooth`` and ``{c}_frequency`` for each encoded column.
 
         ``fallback='weighted'`` gives unseen and missing values the row-weighted
@@ -98,7 +86,7 @@ class CategoryEncoder:
             key = f"_key_{c}"
             lk = self.lookup(c).withColumnRenamed(c, key).select(
                 key, F.col("n").alias(f"_n_{c}"), F.col("s").alias(f"_s_{c}"), F.col("enc").alias(f"_e_{c}"))
-            out = _attach(out.withColumn(key, F.col(c).cast("string")), lk, key, self.sizes.get(c, 0), broadcast_rows)
+            out = X.keyed_join(out.withColumn(key, F.col(c).cast("string")), lk, [key])
             if fallback == "prior":
                 default = F.lit(self.prior)
             else:
@@ -117,15 +105,14 @@ class CategoryEncoder:
     def save(self, path: str) -> None:
         self.stats.write.mode("overwrite").parquet(f"{path}/stats")
         state = {"columns": list(self.columns), "alpha": self.alpha, "label": self.label, "prior": self.prior,
-                 "train_rows": self.train_rows, "defaults": self.defaults, "sizes": self.sizes}
+                 "train_rows": self.train_rows, "defaults": self.defaults}
         write_text(self.stats.sparkSession, f"{path}/state.json", json.dumps(state))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryEncoder":
         state = json.loads(read_text(spark, f"{path}/state.json"))
         enc = cls(columns=tuple(state["columns"]), alpha=state["alpha"], label=state["label"],
-                  prior=state["prior"], train_rows=state["train_rows"], defaults=state["defaults"],
-                  sizes={k: int(v) for k, v in state["sizes"].items()})
+                  prior=state["prior"], train_rows=state["train_rows"], defaults=state["defaults"])
         enc.stats = spark.read.parquet(f"{path}/stats")
         return enc
 
@@ -143,22 +130,19 @@ class RateLookup:
     count_name: str
     label: str = C.LABEL
     mean_rate: float | None = None
-    size: int = 0
     table: DataFrame | None = None
 
     def fit(self, train: DataFrame, key_expr=None) -> "RateLookup":
         keyed = train.select((key_expr if key_expr is not None else F.col(self.key)).alias(self.key), self.label)
-        self.table = (
+        self.table = stored(
             keyed.where(F.col(self.key).isNotNull()).groupBy(self.key)
-            .agg(F.avg(self.label).alias(self.rate_name), F.count(F.lit(1)).cast("long").alias(self.count_name))
-        )
-        summary = self.table.agg(F.avg(self.rate_name).alias("m"), F.count(F.lit(1)).alias("k")).first()
-        self.mean_rate = summary["m"]
-        self.size = int(summary["k"])
+            .agg(F.avg(self.label).alias(self.rate_name), F.count(F.lit(1)).cast("long").alias(self.count_name)),
+            "rate-lookup")
+        self.mean_rate = self.table.agg(F.avg(self.rate_name)).first()[0]
         return self
 
-    def transform(self, df: DataFrame, new_rows: bool, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-        out = _attach(df, self.table, self.key, self.size, broadcast_rows)
+    def transform(self, df: DataFrame, new_rows: bool) -> DataFrame:
+        out = X.keyed_join(df, self.table, [self.key])
         if new_rows:
             out = out.withColumns({
                 self.rate_name: F.coalesce(F.col(self.rate_name), F.lit(self.mean_rate).cast("double")),
@@ -169,7 +153,7 @@ class RateLookup:
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(f"{path}/table")
         state = {"key": self.key, "rate_name": self.rate_name, "count_name": self.count_name,
-                 "label": self.label, "mean_rate": self.mean_rate, "size": self.size}
+                 "label": self.label, "mean_rate": self.mean_rate}
         write_text(self.table.sparkSession, f"{path}/state.json", json.dumps(state))
 
     @classmethod
@@ -201,25 +185,32 @@ class RareCategoryGrouper:
     min_count: int = 5
     bucket: str = "rare"
     kept: DataFrame | None = None
-    sizes: dict[str, int] = field(default_factory=dict)
+
+    def save(self, path: str) -> None:
+        self.kept.write.mode("overwrite").parquet(f"{path}/kept")
+        state = {"columns": list(self.columns), "min_count": self.min_count, "bucket": self.bucket}
+        write_text(self.kept.sparkSession, f"{path}/state.json", json.dumps(state))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RareCategoryGrouper":
+        state = json.loads(read_text(spark, f"{path}/state.json"))
+        return cls(tuple(state["columns"]), state["min_count"], state["bucket"], spark.read.parquet(f"{path}/kept"))
 
     def fit(self, train: DataFrame) -> "RareCategoryGrouper":
         long = train.select(*[F.col(c).cast("string").alias(c) for c in self.columns]).unpivot(
             [], list(self.columns), "column", "value")
         counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        self.kept = counts.where(F.col("n") >= self.min_count).select("column", "value")
-        self.sizes = {r["column"]: int(r["k"]) for r in self.kept.groupBy("column").agg(
-            F.count(F.lit(1)).alias("k")).collect()}
+        self.kept = stored(counts.where(F.col("n") >= self.min_count).select("column", "value"), "frequent-categories")
         return self
 
-    def transform(self, df: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         out = df
         for c in self.columns:
             if c not in df.columns:
                 continue
             key = f"_rare_{c}"
             lk = self.kept.where(F.col("column") == c).select(F.col("value").alias(key), F.lit(True).alias(f"_k_{c}"))
-            out = _attach(out.withColumn(key, F.col(c).cast("string")), lk, key, self.sizes.get(c, 0), broadcast_rows)
+            out = X.keyed_join(out.withColumn(key, F.col(c).cast("string")), lk, [key])
             out = out.withColumn(
                 c, F.when(F.col(c).isNull(), F.col(c)).when(F.col(f"_k_{c}"), F.col(c)).otherwise(F.lit(self.bucket))
             ).drop(key, f"_k_{c}")

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import json
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,28 +49,33 @@ BUILD_LOG_SCHEMA = "stage string, status string, rows bigint"
 ROW_KEY = "_row"
 
 
-def _fit_stage(spark: SparkSession, root: str, train: DataFrame, log: list) -> FeaturePipeline:
+def _fit_stage(spark: SparkSession, root: str, train: DataFrame, log: list, config: C.FeatureConfig) -> FeaturePipeline:
     for name in attempts(spark, f"{root}/model"):
         path = f"{root}/model/{name}"
         if listed_files_remain(spark, path):
             try:
                 model = FeaturePipeline.load(spark, path)
-                for table in (model.encoder.stats, model.email.table, model.family.table):
+                for table in (model.encoder.stats, model.email.table, model.family.table, model.rare.kept):
                     table.write.format("noop").mode("overwrite").save()
             except (PySparkException, Py4JJavaError, ValueError):  # a damaged model is fitted again
                 continue
             log.append(("model", "reused", 0))
             return model
     path = f"{root}/model/{new_attempt()}"
-    FeaturePipeline().fit(train).save(spark, path)
+    FeaturePipeline(config).fit(train).save(spark, path)
     list_files(spark, path)
     log.append(("model", "computed", 0))
     return FeaturePipeline.load(spark, path)  # stored tables, so that the fit does not run again on every use
 
 
 def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str | None = None,
-                  select: bool = True) -> tuple[dict[str, DataFrame], list[tuple]]:
-    """Run (or resume) the build under ``root``; returns the stage tables and a log of reused / computed."""
+                  select: bool = True, config: C.FeatureConfig = C.FeatureConfig(),
+                  file_format: str = "parquet") -> tuple[dict[str, DataFrame], list[tuple]]:
+    """Run (or resume) the build under ``root``; returns the stage tables and a log of reused / computed.
+
+    ``file_format`` is that of the input tables, ``parquet`` or ``csv``. Give a
+    build with another ``config`` a root of its own.
+    """
     log: list[tuple] = []
     out: dict[str, DataFrame] = {}
 
@@ -77,7 +84,7 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
         return name == stop_after
 
     for split in ("train", "test"):
-        raw_txn, raw_ident = S.parquet_scan(spark, folder, split)
+        raw_txn, raw_ident = S.split_tables(spark, folder, split, file_format=file_format)
         if stage(f"clean_{split}_transaction", lambda t=raw_txn: Q.clean_transactions(t)[0]):
             return out, log
         if raw_ident is not None and stage(f"clean_{split}_identity", lambda i=raw_ident: Q.clean_identity(i)[0]):
@@ -90,7 +97,7 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
     target = L.target_schema(out["merged_train"])
     if stage("aligned_test", lambda: L.align_to(out["merged_test"], target)):
         return out, log
-    model = _fit_stage(spark, root, out["merged_train"].drop(ROW_KEY), log)
+    model = _fit_stage(spark, root, out["merged_train"].drop(ROW_KEY), log, config)
     if stop_after == "model":
         return out, log
     if stage("features_train", lambda: model.transform(out["merged_train"], training_rows=True, row_key=ROW_KEY)):
@@ -102,7 +109,8 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
         return out, log
 
     def selection() -> DataFrame:
-        chosen, scores = Z.select_features(out["features_train"])
+        chosen, scores = Z.select_features(out["features_train"], max_missing_share=config.max_missing_share,
+                                           threshold=config.correlation_threshold)
         rows = [(f, k, r, scores.get(f)) for f, k, r in chosen]
         return spark.createDataFrame(rows, "feature_name string, kept boolean, reason string, importance double")
 
@@ -117,6 +125,12 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
     return out, log
 
 
+def export_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write the selected feature tables as CSV folders with a header."""
+    for name in ("selected_train", "selected_test"):
+        tables[name].write.option("header", True).csv(f"{out_dir}/{name}.csv")
+
+
 def export_metadata(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the feature catalog, category counts, importance table, summary, column mapping and lists."""
     train, test = tables["features_train"], tables["features_test"]
@@ -152,7 +166,7 @@ def feature_engineering_train_test(spark: SparkSession, folder: str) -> DataFram
     out = run_dir(spark, "feature_engineering_train_test")
     merged = {}
     for split in ("train", "test"):
-        txn, ident = S.parquet_scan(spark, folder, split)
+        txn, ident = S.split_tables(spark, folder, split)
         identity_join(txn, ident).withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(
             f"{out}/{split}_merged")
         merged[split] = spark.read.parquet(f"{out}/{split}_merged")
@@ -167,10 +181,11 @@ def feature_engineering_train_test(spark: SparkSession, folder: str) -> DataFram
 
 
 def end_to_end_feature_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, join, align, fit, validate, select and write; returns the selected training features."""
+    """Clean, join, align, fit, validate, select and write (also as CSV); returns the selected training features."""
     root = run_dir(spark, "end_to_end_feature_build")
     tables, _ = feature_build(spark, folder, root)
     export_metadata(spark, tables, f"{root}/metadata")
+    export_csv(tables, f"{root}/csv")
     return tables["selected_train"]
 
 

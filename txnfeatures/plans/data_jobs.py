@@ -90,7 +90,7 @@ def identity_join(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "identity_join")
     ident_cols = None
     for split in ("train", "test"):
-        txn, ident = S.parquet_scan(spark, folder, split)
+        txn, ident = S.split_tables(spark, folder, split)
         merged = join_identity(txn, ident)
         merged.write.mode("overwrite").parquet(f"{out}/{split}_merged")
         if split == "train":

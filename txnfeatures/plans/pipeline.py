@@ -89,6 +89,7 @@ def row_features(df: DataFrame, cfg: C.FeatureConfig, moments: tuple) -> DataFra
     out = T.clock_parts(df)
     out = T.time_flags(out, floor_clock=cfg.floor_clock)
     out = T.cyclical_encoding(out)
+    out = T.calendar_features(out, origin=cfg.calendar_origin)
     out = A.amount_transforms(out)
     out = A.amount_patterns(out, endings=("99", "95"))
     out = A.amount_time_ratios(out)
@@ -96,7 +97,7 @@ def row_features(df: DataFrame, cfg: C.FeatureConfig, moments: tuple) -> DataFra
     out = D.device_features(out)
     out = D.free_email_flag(out)
     out = I.amount_time_interactions(out)
-    out = I.category_crosses(out)
+    out = I.category_crosses(out, [*I.CROSSES, *[(f"{a}_{b}_combo", a, b) for a, b in cfg.crosses]])
     out = I.match_flags(out)
     out = I.distance_features(out, cfg.epsilon)
     return out
@@ -110,6 +111,7 @@ class FeaturePipeline:
     encoder: E.CategoryEncoder | None = None
     email: E.RateLookup | None = None
     family: E.RateLookup | None = None
+    rare: E.RareCategoryGrouper | None = None
     forest: Y.IsolationForest | None = None
 
     def fit(self, train: DataFrame) -> "FeaturePipeline":
@@ -118,6 +120,7 @@ class FeaturePipeline:
         self.encoder = E.CategoryEncoder(cfg.encoded_columns, cfg.smoothing_alpha).fit(train)
         self.email = E.email_risk().fit(train)
         self.family = E.card_family_risk().fit(train.withColumn("card_family", E.card_family()))
+        self.rare = E.RareCategoryGrouper(cfg.encoded_columns, cfg.min_category_frequency).fit(train)
         self.forest = Y.IsolationForest(cfg.forest_trees, cfg.forest_sample, cfg.forest_depth, cfg.seed,
                                         cfg.contamination).fit(train)
         return self
@@ -125,6 +128,9 @@ class FeaturePipeline:
     def transform(self, df: DataFrame, training_rows: bool, row_key: str | None = None) -> DataFrame:
         """All features for ``df``.
 
+        Encodings and crosses use the categories as they came. In the output,
+        values rarer than ``min_category_frequency`` in training are grouped.
+
         With ``row_key``, a stored column unique per row, the per-card and
         per-second joins run on a narrow projection, and their results attach
         to the wide rows through one join on that key. That is one wide
@@ -145,12 +151,13 @@ class FeaturePipeline:
         out = self.family.transform(out.withColumn("card_family", E.card_family()), new_rows=not training_rows)
         out = out.withColumn("card_family_amt_interaction", F.col("card_family") * X.amount_or_zero())
         out = I.behavior_interactions(out)
-        return self.forest.transform(out)
+        return self.forest.transform(self.rare.transform(out))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.encoder.save(f"{path}/category_encoder")
         self.email.save(f"{path}/email_risk")
         self.family.save(f"{path}/card_family_risk")
+        self.rare.save(f"{path}/rare_categories")
         self.forest.save(f"{path}/isolation_forest")
         write_text(spark, f"{path}/config.json", json.dumps(self.config.__dict__, default=list))
 
@@ -162,4 +169,5 @@ class FeaturePipeline:
                 raw[k] = tuple(v)
         return cls(C.FeatureConfig(**raw), E.CategoryEncoder.load(spark, f"{path}/category_encoder"),
                    E.RateLookup.load(spark, f"{path}/email_risk"), E.RateLookup.load(spark, f"{path}/card_family_risk"),
+                   E.RareCategoryGrouper.load(spark, f"{path}/rare_categories"),
                    Y.IsolationForest.load(spark, f"{path}/isolation_forest"))

@@ -1,8 +1,8 @@
 """Parse landed CSV lines into typed transaction rows and a quarantine table.
 
-Each input row is one raw text line of a landing file. The parse is written
-with built-in string functions only, so it runs inside whole-stage code
-generation. The steps are:
+Each input row is one raw text line of a landing file. The parse uses built-in
+string functions only. Lines are split once, into a stored array of fields,
+which the typed rows and the quarantine both read. The steps are:
 
 * Per file, the first non-blank line is the header; it and blank lines yield
   nothing. A leading byte-order mark and one trailing carriage return are
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..session import stored
 
 THOUSANDS = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
 INTEGER = r"^[+-]?[0-9]+$"
@@ -49,9 +50,8 @@ def split_fields(line: Column) -> Column:
 
 
 def _number_text(field: Column) -> Column:
-    """Trimmed numeric text with thousands separators removed; null for null spellings."""
+    """Trimmed numeric text with thousands separators removed."""
     s = F.trim(field)
-    s = F.when(F.lower(s).isin(*C.CSV_NULL_TOKENS), F.lit(None)).otherwise(s)
     return F.when(s.rlike(THOUSANDS), F.regexp_replace(s, ",", "")).otherwise(s)
 
 
@@ -81,17 +81,23 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify(lines: DataFrame, header_table: DataFrame,
-             columns: Sequence[tuple[str, str]] = C.CSV_COLUMNS) -> DataFrame:
-    """Split and type every data line; adds ``_good`` and ``_reason``.
+def data_lines(lines: DataFrame, header_table: DataFrame) -> DataFrame:
+    """The data lines with their ``_fields``; blank lines and header lines are removed.
 
-    ``header_table`` maps ``file_name`` to ``_header_no``. Blank lines and
-    header lines are removed here.
+    ``header_table`` maps ``file_name`` to ``_header_no``.
     """
     tidy = tidy_line(F.col("line"))
     joined = lines.join(header_table, "file_name", "left")
     data = joined.where((F.trim(tidy) != "") & (F.col("line_no") != F.coalesce(F.col("_header_no"), F.lit(-1))))
-    data = data.withColumn("_fields", split_fields(tidy))
+    return data.withColumn("_fields", split_fields(tidy))
+
+
+def classify(data: DataFrame, columns: Sequence[tuple[str, str]] = C.CSV_COLUMNS) -> DataFrame:
+    """Type the fields of every data line; adds ``_good`` and ``_reason``.
+
+    ``data`` should be stored or persisted: each column refers to ``_fields``,
+    and the optimizer would otherwise split the line anew for each.
+    """
     typed = {}
     for i, (name, kind) in enumerate(columns):
         field = F.col("_fields")[i]
@@ -126,5 +132,5 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantine) of a batch of landed lines."""
-    classified = classify(lines, headers(lines))
+    classified = classify(stored(data_lines(lines, headers(lines)), "csv-fields"))
     return typed_rows(classified), quarantine_rows(classified)

@@ -22,17 +22,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def parquet_scan(spark: SparkSession, folder: str, split: str = "train",
-                 identity: bool = True) -> tuple[DataFrame, DataFrame | None]:
+def split_tables(spark: SparkSession, folder: str, split: str = "train", identity: bool = True,
+                 file_format: str = "parquet") -> tuple[DataFrame, DataFrame | None]:
     """The transaction table of a split and, when present, its identity table.
 
+    Tables are ``<name>.parquet`` or, with ``file_format="csv"``, ``<name>.csv``.
     Only an absent path counts as no identity table; one that cannot be read raises.
     """
-    txn = read_table(spark, folder, f"{split}_transaction")
-    ident = None
-    if identity and path_exists(spark, table_path(folder, f"{split}_identity")):
-        ident = read_table(spark, folder, f"{split}_identity")
-    return txn, ident
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown table format: {file_format}")
+    read = csv_scan if file_format == "csv" else lambda s, path: s.read.parquet(path)
+    txn, ident = (f"{folder.rstrip('/')}/{split}_{kind}.{file_format}" for kind in ("transaction", "identity"))
+    return read(spark, txn), read(spark, ident) if identity and path_exists(spark, ident) else None
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

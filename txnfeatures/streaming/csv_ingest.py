@@ -47,10 +47,12 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir:
         candidates = candidates.union(_known_headers(spark, headers_dir, lines, batch_id).withColumn("_new", F.lit(False)))
     candidates = candidates.persist()
     heads = csv_batch.headers(candidates)
-    classified = csv_batch.classify(candidates, heads)
+    data = csv_batch.data_lines(candidates, heads).persist()
+    classified = csv_batch.classify(data)
     csv_batch.typed_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
     csv_batch.quarantine_rows(classified).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine/batch_id={batch_id}")
+    data.unpersist()
     header_lines = candidates.join(heads, "file_name").where(F.col("line_no") == F.col("_header_no"))
     changed = header_lines.where("_new").select("file_name").distinct()
     header_lines.join(changed, "file_name", "left_semi").select(*LINE_COLUMNS).write.mode("overwrite").parquet(
