@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from compare import data_dir
 from txnfeatures.operators import analysis as N
 from txnfeatures.operators import selection as SEL
+from txnfeatures.plans import analysis_jobs
+from txnfeatures.sources import tables as S
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,14 @@ def test_importance_insights():
     assert got["category_importance"] == pytest.approx({"temporal": 0.3, "amount": 0.2, "device": 0.3})
     assert got["best_category"] in ("temporal", "device")
     assert got["top_features"] == ["hour_sin", "browser_type", "TransactionAmt"] and got["engineered_in_top_10"] == 3
+
+
+def test_top_features_correlate_as_in_pandas(spark):
+    train = S.read_table(spark, data_dir("odd"), S.TRAIN_TRANSACTION)
+    scores = N.mutual_information(train).orderBy("_pos").collect()
+    top = [r.feature for r in sorted(scores, key=lambda r: -round(r.mutual_info, 12))[:10]]
+    got = {(r.feature1, r.feature2): r.correlation for r in analysis_jobs.top_feature_correlation(spark, data_dir("odd")).collect()}
+    want = train.select(*top).toPandas().astype(float).corr(min_periods=2)
+    assert set(got) == {(a, b) for a in top for b in top}
+    for (a, b), r in got.items():
+        assert r == pytest.approx(want.loc[a, b], abs=1e-9) if r is not None else want.loc[a, b] != want.loc[a, b]
