@@ -166,6 +166,14 @@ def test_mix_reaches_its_targets(spark, texts):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    docs = _docs(spark, [f"text number {i} of a source" for i in range(24)]).withColumn("source", F.lit("s"))
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, F.col("doc_id")))
+    mixed = [r.text for r in mixed_documents(docs).collect()]
+    assert set(mixed) == {r.text for r in docs.collect()}
+    assert abs(len(mixed) - 1.5 * 24) <= 1
+
+
 def test_hilbert_curve_never_jumps_and_runs_are_equal(spark, texts):
     import numpy as np
 

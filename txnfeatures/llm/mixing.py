@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import packed, running_total, written
+from .tables import running_total, written
 from .words import word_count
 
 BLOCK_WORDS = 256
@@ -126,9 +126,11 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
     """The documents of the mix: each whole, once for every time that the mix takes at least half its words.
 
     Columns are those of ``docs``. Documents that the mix leaves out, and those
-    without words, go.
+    without words, go. Documents may lack an id or share one: rows are told apart
+    by id, source and text together.
     """
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    row_key = F.xxhash64(F.col(key), F.col(source), F.col(text))
+    sized = docs.select(row_key.alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     placed, mix = mix_sources(sized, **options)
     copies = written(
         mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"))
@@ -136,5 +138,5 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
         .select(F.col("key").alias("_key"), F.floor(F.col("_taken") / F.col("_size") + 0.5).cast("int").alias("_copies"))
         .where("_copies > 0"), "mix-copies")
     return (
-        packed(docs, key).join(copies, F.col("key") == F.col("_key"))
+        docs.select(row_key.alias("key"), F.struct("*").alias("row")).join(copies, F.col("key") == F.col("_key"))
         .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))
