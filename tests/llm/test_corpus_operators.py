@@ -103,6 +103,25 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert benchmark_overlaps(_docs(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_spread_replacements(spark):
+    rng = random.Random(17)
+    items = [_words(rng, 44) for _ in range(100)]
+    docs = []
+    for i, item in enumerate(items):
+        if i < 20:  # every second or third word replaced
+            words = [w if k % (2 + i % 2) else "other" for k, w in enumerate(item)]
+        else:
+            words = list(item)
+            for k in rng.sample(range(44), (9, 11, 13, 15)[i % 4]):  # 20 to 34 %
+                words[k] = "other"
+        docs.append(" ".join(_words(rng, 30) + words + _words(rng, 30)))
+    docs += [" ".join(_words(rng, 300)) for _ in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, int(r.item_id)) for r in benchmark_overlaps(_docs(spark, docs), benchmark).collect()}
+    assert found <= {(i, i) for i in range(100)}
+    assert {(i, i) for i in range(20)} <= found and len(found) >= 96
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(7)
     texts = [" ".join(_words(rng, 200)) for _ in range(30)] + ["é", None, "", "日本語" * 2000]

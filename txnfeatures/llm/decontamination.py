@@ -10,7 +10,7 @@ with replaced words still shares seeds with its original.
 2. Those seeds are joined with the benchmark's seeds. A match fixes how document
    and item line up.
 3. Along that line, words are compared one by one. The best stretch may contain
-   replaced words, as long as about two in three agree.
+   replaced words anywhere, as long as half of its words agree.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ ship(__name__)
 
 #: Places of the compared words. They cover runs, and replacements of every second to fifth word.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7), (0, 2, 4, 6, 8, 10))
-MISMATCH = 2
+DENSITY = 0.5  # share of agreeing words that a stretch needs; every second word may be replaced
 MOST_BITS = 1 << 28
 
 ITEM_SCHEMA = "item_id string, words binary, seeds array<long>, places array<int>"
@@ -121,25 +121,31 @@ def _regions(shared, reach: int):
     return run
 
 
-def best_stretch(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """(first item word, end, agreeing words) of the best stretch with item word 0 at ``document[shift]``."""
+def best_stretch(document: np.ndarray, item: np.ndarray, shift: int, density: float = DENSITY) -> tuple[int, int, int]:
+    """(first item word, end, agreeing words) of the best stretch with item word 0 at ``document[shift]``.
+
+    Of all stretches in which at least ``density`` of the words agree, it is the one with the most agreeing words.
+    """
     first, end = max(0, -shift), min(len(item), len(document) - shift)
     if end <= first:
         return 0, 0, 0
     equal = document[first + shift: end + shift] == item[first:end]
-    score = np.concatenate(([0], np.cumsum(np.where(equal, 1, -MISMATCH))))
-    lowest = np.minimum.accumulate(score)
-    stop = int(np.argmax(score - lowest))
-    start = int(np.flatnonzero(score[: stop + 1] == lowest[stop])[-1])
-    return first + start, first + stop, int(equal[start:stop].sum())
+    agreeing = np.concatenate(([0], np.cumsum(equal)))
+    surplus = agreeing - density * np.arange(len(agreeing))
+    starts = np.searchsorted(-np.minimum.accumulate(surplus), -surplus - 1e-9)  # the earliest start for every end
+    stop = int(np.argmax(agreeing - agreeing[starts]))
+    inside = np.flatnonzero(equal[starts[stop]: stop])
+    if not len(inside):
+        return first, first, 0
+    return first + int(starts[stop] + inside[0]), first + stop, len(inside)
 
 
 @F.pandas_udf(T.StructType([T.StructField(c, T.IntegerType()) for c in ("first", "stop", "agreeing", "item_words")]))
-def _aligned(document: pd.Series, item: pd.Series, shift: pd.Series) -> pd.DataFrame:
+def _aligned(document: pd.Series, item: pd.Series, shift: pd.Series, density: pd.Series) -> pd.DataFrame:
     rows = []
-    for d, i, s in zip(document, item, shift):
+    for d, i, s, share in zip(document, item, shift, density):
         i = np.frombuffer(i, np.uint64)
-        rows.append((*best_stretch(np.frombuffer(d, np.uint64), i, s), len(i)))
+        rows.append((*best_stretch(np.frombuffer(d, np.uint64), i, s, share), len(i)))
     return pd.DataFrame(rows, columns=["first", "stop", "agreeing", "item_words"])
 
 
@@ -151,7 +157,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     0), ``words`` (length of the stretch), ``agreeing_words``, ``item_words`` and
     ``places`` (how many alignments qualify; the other columns describe the
     best). A document contains an item when a stretch agrees in at least
-    ``min_share`` of the item's words, or in ``min_words`` words. Words are runs of
+    ``min_share`` of the item's words, or in ``min_words`` words; half of the
+    stretch's own words must agree. Words are runs of
     letters and digits in any case. Items of fewer than six words have no seed
     and are not searched. Null texts, ids and repeated rows are allowed; a
     repeated item counts once, and documents without an id form one document.
@@ -176,7 +183,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     compared = (
         lined_up.join(regions.select("region", "doc_id", "begin", "words"), "region")
         .join(items.select("item_id", F.xxhash64("words").alias("version"), F.col("words").alias("_item")).distinct(), ["item_id", "version"])
-        .withColumn("_found", _aligned("words", "_item", "shift"))
+        .withColumn("_found", _aligned("words", "_item", "shift", F.lit(float(min(DENSITY, min_share)))))
         .select("doc_id", "item_id", (F.col("begin") + F.col("shift") + F.col("_found.first")).alias("first_word"),
                 (F.col("_found.stop") - F.col("_found.first")).alias("words"),
                 F.col("_found.agreeing").alias("agreeing_words"), F.col("_found.item_words").alias("item_words")))
