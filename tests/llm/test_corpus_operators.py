@@ -232,3 +232,8 @@ def test_licence_rules(spark):
     assert [h["license"] for h in scan(SENTENCES["gpl2-grant"])] == ["GPL-2.0-or-later"]
     docs = _docs(spark, ["no stop\nReleased under the MIT License.\nmore", "Her licence expired under the law.", None, ""])
     assert [(r.doc_id, r.license) for r in license_matches(docs).collect()] == [(0, "MIT")]
+
+
+def test_wrapped_licence_notices(spark):
+    docs = _docs(spark, ["This file is released\nunder GPLv3.", "Provided under the GPL version 2.", "It rolled under\nthe table."])
+    assert sorted((r.doc_id, r.license) for r in license_matches(docs).collect()) == [(0, "GPL-3.0"), (1, "GPL-2.0")]

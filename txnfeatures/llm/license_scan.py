@@ -82,8 +82,8 @@ RULES = {
     **{f"notice:{name}": (name, (f"notice:{name}",)) for name in NOTICE_NAMES},
 }
 
-#: Every known sentence holds one of these words; texts without any need no parsing.
-TELLING = r"(?i)licen[sc]|permi|redistribut|warrant|unencumbered|released under|available under|distributed under|published under"
+#: Every known sentence holds one of these words, however it is wrapped; texts without any need no parsing.
+TELLING = r"(?i)licen[sc]|permi|redistribut|warrant|unencumbered|\bunder\b"
 NOTICE = re.compile(
     r"(?:(?:this|the) (?:[a-z-]+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|published|available|made available|provided)"
     r" under (?:the )?(?:terms of )?(?:the |a )?(?P<name>.+)|spdx-license-identifier (?P<id>.+)")
