@@ -237,3 +237,25 @@ def test_licence_rules(spark):
 def test_wrapped_licence_notices(spark):
     docs = _docs(spark, ["This file is released\nunder GPLv3.", "Provided under the GPL version 2.", "It rolled under\nthe table."])
     assert sorted((r.doc_id, r.license) for r in license_matches(docs).collect()) == [(0, "GPL-3.0"), (1, "GPL-2.0")]
+
+
+GNU_HEADER = ("This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} General Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize("text, names", [
+    ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2.0-or-later"]),
+    ("SPDX-License-Identifier: AGPL-3.0-only", ["AGPL-3.0-only"]),
+    ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */", ["MIT", "Apache-2.0"]),
+    ("SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 AND Zlib", ["GPL-2.0-or-later", "Zlib"]),
+    ("SPDX-License-Identifier: see below", []),
+    ("Released under the GNU General Public License, version 3 or later.", ["GPL-3.0-or-later"]),
+    ("Foo is licensed under the MIT License.", ["MIT"]),
+    ("Foo is not licensed under the MIT License.", []),
+    ("Foo is dual-licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("Rooms are available under the MIT building.", []),
+    (GNU_HEADER.format("library", "Lesser", "2.1") + "\n" + SENTENCES["gpl-hope"].replace("program", "library"), ["LGPL-2.1-or-later"]),
+    (GNU_HEADER.format("program", "Affero", "3"), ["AGPL-3.0-or-later"]),
+])
+def test_licence_names(text, names):
+    assert [hit["license"] for hit in scan(text)] == names
