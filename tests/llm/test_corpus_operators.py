@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from txnfeatures.llm.license_scan import SENTENCES, license_matches, scan
 from txnfeatures.llm.line_dedup import without_repeated_lines
 from txnfeatures.llm.mixing import mix_sources, mixed_documents
 from txnfeatures.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
-from txnfeatures.llm.toxicity import fit_toxicity, toxicity_score
+from txnfeatures.llm.toxicity import WordRatios, fit_toxicity, toxicity_score
+from txnfeatures.llm.words import hash_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, _key string, key string, row string"
 
@@ -225,6 +227,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert all(0 <= r.s < 0.5 for r in odd.select(toxicity_score(model, F.col("text"), odd).alias("s")).collect())
 
 
+def test_toxicity_ratios_belong_to_one_gram_each(spark):
+    rng = random.Random(13)
+    rows = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(100)), i % 2) for i in range(300)]
+    ratios = WordRatios(fit_toxicity(spark.createDataFrame(rows, "text string, toxic int")).ratios)
+    unseen = pa.array([" ".join(str(rng.randint(10 ** 7, 10 ** 8)) for _ in range(500))])
+    assert all((ratios(block) == 0).all() for block in hash_words(unseen, letters_only=True))
+
+
 def test_licence_rules(spark):
     bsd = "\n".join(SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary"))
     assert [h["license"] for h in scan(bsd)] == ["BSD-2-Clause"]

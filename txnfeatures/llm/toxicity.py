@@ -19,11 +19,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.shipping import ship
 from .tables import written
@@ -33,7 +31,6 @@ ship(__name__)
 
 DISCOUNT = 0.75
 LETTERS = 64.0
-SLOTS = 1 << 22
 FLOOR = 4.0
 RECENT = 1 << 20
 COUNTED_BYTES = 1 << 22
@@ -70,22 +67,32 @@ def letter_grams(block: WordBlock, words: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams, first
 
 
-def slot_of(grams: np.ndarray) -> np.ndarray:
-    return (mix(grams) & np.uint64(SLOTS - 1)).astype(np.int64)
+@dataclass
+class GramRatios:
+    """Log-likelihood ratios by gram, in the order of the grams; a gram that no text had has the ratio 0."""
+
+    grams: np.ndarray
+    ratios: np.ndarray
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return np.zeros(len(grams), np.float32)
+        places = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[places] == grams, self.ratios[places], np.float32(0))
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by slot of the gram, and the curve that turns evidence into a score."""
+    """The log-likelihood ratio of every gram, and the curve that turns evidence into a score."""
 
-    ratios: np.ndarray
+    ratios: GramRatios
     curve: np.ndarray
 
 
 class WordRatios:
     """The log-likelihood ratio of words. Ratios of recent words are kept by hash, in a table of fixed size."""
 
-    def __init__(self, ratios: np.ndarray) -> None:
+    def __init__(self, ratios: GramRatios) -> None:
         self.ratios = ratios
         self.known, self.kept = np.zeros(RECENT, np.uint64), np.zeros(RECENT, np.float32)
 
@@ -96,7 +103,7 @@ class WordRatios:
         if len(new):
             hashes, first, inverse = np.unique(block.hashes[new], return_index=True, return_inverse=True)
             grams, starts = letter_grams(block, new[first])
-            fresh = np.add.reduceat(np.where(grams == 0, 0, self.ratios[slot_of(grams)]), starts)
+            fresh = np.add.reduceat(self.ratios(grams), starts)
             found[new] = fresh[inverse]
             places = (hashes & np.uint64(RECENT - 1)).astype(np.int64)
             self.known[places], self.kept[places] = hashes, fresh
@@ -143,17 +150,12 @@ def _likelihood(name: str, backoff: Column) -> Column:
     return F.when(total > 0, (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / total).otherwise(backoff)
 
 
-@F.pandas_udf(T.LongType())
-def _slots(grams: pd.Series) -> pd.Series:
-    return pd.Series(slot_of(grams.to_numpy().view(np.uint64)))
-
-
-def fit_ratios(labelled: DataFrame) -> np.ndarray:
+def fit_ratios(labelled: DataFrame) -> GramRatios:
     """The log-likelihood ratio of every letter gram, from the counts of all labelled texts (text, toxic).
 
-    The gram tables grow with the corpus and stay distributed. The result is
-    folded into a fixed number of slots, so the model that tasks receive has
-    the same size for any corpus.
+    The counts stay distributed. The model that tasks receive has twelve bytes for
+    every distinct gram, so it grows with the vocabulary and rare expressions keep
+    their own ratio in a corpus of any size.
     """
     counts = written(
         labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_gram_counts, "gram long, toxic long, ordinary long")
@@ -173,13 +175,11 @@ def fit_ratios(labelled: DataFrame) -> np.ndarray:
     continuation = (F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") / LETTERS) / F.col("all")
     joined = counts.join(contexts, "context").join(continued.join(spread, "before").select("short", continuation.alias("continuation")), "short")
     shared = _likelihood("both", F.col("continuation"))
-    folded = (
-        joined.select(_slots("gram").alias("slot"), "both",
-                      F.log(_likelihood("toxic", shared) / _likelihood("ordinary", shared)).alias("ratio"))
-        .groupBy("slot").agg((F.sum(F.col("ratio") * F.col("both")) / F.sum("both")).cast("float").alias("ratio")).toArrow())
-    ratios = np.zeros(SLOTS, np.float32)
-    ratios[folded["slot"].to_numpy()] = folded["ratio"].to_numpy()
-    return ratios
+    ratio = F.log(_likelihood("toxic", shared) / _likelihood("ordinary", shared)).cast("float")
+    found = joined.select("gram", ratio.alias("ratio")).toArrow()
+    grams = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return GramRatios(grams[order], found["ratio"].to_numpy()[order])
 
 
 def fit_curve(rows: np.ndarray, toxic: np.ndarray, steps: int = 30, ridge: float = 1e-2) -> np.ndarray:
