@@ -159,21 +159,22 @@ def fit_ratios(labelled: DataFrame) -> GramRatios:
     """
     counts = written(
         labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_gram_counts, "gram long, toxic long, ordinary long")
-        .groupBy("gram").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("ordinary").cast("double").alias("ordinary"))
-        .withColumn("both", F.col("toxic") + F.col("ordinary"))
-        .withColumn("context", F.shiftrightunsigned("gram", 8))
-        .withColumn("short", F.col("gram").bitwiseAND((1 << SHORT_BITS) - 1)), "toxicity-grams")
+        .groupBy("gram").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("ordinary").cast("double").alias("ordinary")), "toxicity-grams")
+    both, context = (F.col("toxic") + F.col("ordinary")).alias("both"), F.shiftrightunsigned("gram", 8).alias("context")
+    short = F.col("gram").bitwiseAND((1 << SHORT_BITS) - 1).alias("short")
     classes = ("toxic", "ordinary", "both")
     contexts = written(
-        counts.groupBy("context").agg(
+        counts.select(context, "toxic", "ordinary", both).groupBy("context").agg(
             *[F.sum(c).alias(f"{c}_total") for c in classes],
             *[F.sum((F.col(c) > 0).cast("double")).alias(f"{c}_kinds") for c in classes]),
         "toxicity-contexts")
-    continued = counts.groupBy("short").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.shiftright("short", 8))
+    continued = counts.groupBy(short).agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.shiftright("short", 8))
     continued = written(continued, "toxicity-continuations")
     spread = written(continued.groupBy("before").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")), "toxicity-continuations")
     continuation = (F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") / LETTERS) / F.col("all")
-    joined = counts.join(contexts, "context").join(continued.join(spread, "before").select("short", continuation.alias("continuation")), "short")
+    # The narrow join comes first, so that the second one moves few columns.
+    backed = counts.select("*", short).join(continued.join(spread, "before").select("short", continuation.alias("continuation")), "short")
+    joined = backed.select("gram", "toxic", "ordinary", "continuation", context).join(contexts, "context").select("*", both)
     shared = _likelihood("both", F.col("continuation"))
     ratio = F.log(_likelihood("toxic", shared) / _likelihood("ordinary", shared)).cast("float")
     found = joined.select("gram", ratio.alias("ratio")).toArrow()
