@@ -35,6 +35,15 @@ def exact_words(texts: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
         yield WordBlock(first, span_hashes(coded, starts), np.searchsorted(starts, edges), part, starts)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[: len(values) - (width - reach)], values[width - reach:])
+
+
 def kept_texts(block: WordBlock, kept: np.ndarray) -> list[bytes]:
     """Each text's kept words, joined by one space; ``kept`` marks words of the block."""
     data, edges = block.data.tobytes(), np.append(block.starts, len(block.data))

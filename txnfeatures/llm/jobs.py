@@ -19,6 +19,7 @@ from .line_dedup import without_repeated_lines
 from .main_text import extract_main_text
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
+from .repeated_passages import without_repeated_passages
 from .toxicity import fit_toxicity, toxicity_score
 from .words import word_count
 
@@ -75,6 +76,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_lines(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages that an earlier document has, and a digest of the others."""
+    cut = without_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation, rendered once for each participant with its loss mask."""
     return rotated_dialogues(read_table(spark, folder, "conversations"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship
-from .exact_words import exact_words, kept_texts
+from .exact_words import exact_words, kept_texts, sliding_minimum
 from .words import combine, mix
 
 ship(__name__)
@@ -49,14 +49,6 @@ def _smallest_periods(runs: list[np.ndarray]) -> np.ndarray:
     return rows[new]
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while 2 * reach <= width:
-        values = np.minimum(values[:-reach], values[reach:])
-        reach *= 2
-    return np.minimum(values[: len(values) - (width - reach)], values[width - reach:])
-
-
 def synchronising_positions(names: np.ndarray, scale: int, runs: np.ndarray) -> np.ndarray:
     """Positions selected by the ``2 * scale`` words that follow them.
 
@@ -71,7 +63,7 @@ def synchronising_positions(names: np.ndarray, scale: int, runs: np.ndarray) ->
     np.add.at(marks, periodic[:, 0], 1)
     np.add.at(marks, periodic[:, 1] - scale + 1, -1)
     rank[np.cumsum(marks[:-1]) > 0] = _UNSELECTED
-    least = _sliding_minimum(rank, scale + 1)
+    least = sliding_minimum(rank, scale + 1)
     return np.flatnonzero((least < _UNSELECTED) & ((least == rank[: len(least)]) | (least == rank[scale:])))
 
 
