@@ -123,3 +123,21 @@ def average_ranks_from(ranked: DataFrame, keys: Sequence[str], value: str) -> Da
 def average_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per distinct (keys..., value): the average 1-based rank of its ties over the group size."""
     return average_ranks_from(prefix_counts(value_counts(df, keys, value), keys, value), keys, value)
+
+
+def prefix_sums(df: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum over the group's rows up to and including this value.
+
+    ``df`` holds one row per (keys..., value). Like :func:`prefix_counts`, it spreads
+    a large group over many tasks.
+    """
+    from ..session import stored
+
+    ranged = stored(df.repartitionByRange(*[F.col(k) for k in keys], F.col(value)).withColumn("_pid", F.spark_partition_id()), "ranged-values")
+    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_pid", *keys).agg(*[F.sum(a).alias(f"_{a}") for a in amounts])
+        .select("_pid", *keys, *[F.coalesce(F.sum(f"_{a}").over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts]))
+    return ranged.withColumns({a: F.sum(a).over(inside) for a in amounts}).join(offsets, ["_pid", *keys]).select(
+        *keys, value, *[(F.col(a) + F.col(f"_{a}")).alias(a) for a in amounts])

@@ -126,9 +126,9 @@ def feature_build(spark: SparkSession, folder: str, root: str, stop_after: str |
 
 
 def export_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write the selected feature tables as CSV folders with a header."""
+    """Write the selected feature tables as CSV folders with a header; ``read_csv`` gets every value back."""
     for name in ("selected_train", "selected_test"):
-        tables[name].write.option("header", True).csv(f"{out_dir}/{name}.csv")
+        S.write_csv(tables[name], f"{out_dir}/{name}.csv")
 
 
 def export_metadata(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

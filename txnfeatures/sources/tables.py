@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import path_exists
 
@@ -36,11 +38,37 @@ def split_tables(spark: SparkSession, folder: str, split: str = "train", identit
     return read(spark, txn), read(spark, ident) if identity and path_exists(spark, ident) else None
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file or folder with a header; typed by ``schema`` when given, else inferred."""
-    reader = spark.read.option("header", True)
-    if schema:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """A CSV file or folder with a header; typed by ``schema`` when given, else inferred.
+
+    Quoted values may hold line breaks and doubled quotes, and padding is kept. A file
+    is then read by one task, so large tables should come as many files.
+    """
+    reader = _csv_options(spark.read).option("multiLine", True)
+    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+
+
+def _csv_options(io):
+    return io.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                      positiveInf="Infinity", negativeInf="-Infinity")
+
+
+NULL_MARK = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a table as CSV files from which :func:`read_csv` gets every value back.
+
+    CSV cannot tell null from empty text. Null is written as ``\\N`` here, and text that
+    begins with a backslash gets a second one in front.
+    """
+    marked = [F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    _csv_options(df.select(*marked).write).options(nullValue=NULL_MARK, emptyValue="", quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Read a table that :func:`write_csv` wrote."""
+    df = _csv_options(spark.read).options(multiLine=True, nullValue=NULL_MARK, emptyValue="", mode="FAILFAST").schema(schema).csv(path)
+    return df.select(*[F.when(F.col(f.name).startswith("\\"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
