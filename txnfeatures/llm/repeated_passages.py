@@ -6,7 +6,8 @@ The search has three parts.
    hash is noted, so equal windows note equal phrases. Only where a phrase occurs in
    several documents are windows hashed, and windows that several documents share are
    confirmed. Neighbouring windows that always occur together are joined, so a passage
-   is as long as its copies allow, and no window lies in two passages.
+   is as long as its copies allow, and no window lies in two passages. Windows meet by
+   64-bit hashes; two that meet by chance can hide a copy, but never remove a word.
 2. *Compile.* Documents are dealt into shards of bounded size. Each shard gets one
    Aho-Corasick automaton of the passages that its documents can hold.
 3. *Stream.* All documents of a shard run through its automaton, which finds every
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship
 from .exact_words import exact_words, kept_texts, sliding_minimum
-from .tables import written
+from .tables import written_alone
 from .words import WordBlock, combine, mix, span_hashes
 
 ship(__name__)
@@ -77,18 +78,14 @@ def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 continue
             words = np.concatenate((block.hashes, [0])).astype(np.uint64) & _CODE
             before = np.where(start > block.bounds[text], words[start - 1], 0)
-            after = np.where(start + WINDOW < block.bounds[text + 1], words[start + WINDOW], 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_window_hashes(block.hashes)[start].view(np.int64)),
-                 pa.array((_window_hashes(mix(block.hashes))[start] & _CODE).astype(np.uint32).view(np.int32)),
-                 ids.take(pa.array(text + block.first)), pa.array((start - block.bounds[text]).astype(np.int64)),
-                 pa.array(before.astype(np.uint32).view(np.int32)), pa.array(after.astype(np.uint32).view(np.int32))],
-                names=["window", "check", "id", "at", "before", "after"])
+                [pa.array(_window_hashes(block.hashes)[start].view(np.int64)), ids.take(pa.array(text + block.first)),
+                 pa.array(before.astype(np.uint32).view(np.int32))], names=["window", "id", "before"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {name: [] for name in ("window", "check", "origin", "words", "whole")}
+        out = {name: [] for name in ("window", "origin", "words", "whole")}
         ids, firsts = batch.column(0), batch.column(2)
         for block in exact_words(batch.column(1)):
             if len(block.hashes) < WINDOW:
@@ -96,26 +93,24 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = _window_hashes(block.hashes)
             for text in range(len(block)):
                 listed = firsts[block.first + text].values
-                at, window, check = (listed.field(name).to_numpy(zero_copy_only=False) for name in ("at", "window", "check"))
-                same_before, same_after = (listed.field(name).to_numpy(zero_copy_only=False) for name in ("same_before", "same_after"))
-                place = at + block.bounds[text]
-                # Another row of the same id may hold another text: its windows are somewhere else.
-                own = place + WINDOW <= block.bounds[text + 1]
-                own[own] = hashes[place[own]].view(np.int64) == window[own]
-                order = np.flatnonzero(own)[np.argsort(place[own])]
-                if not len(order):
+                window, n, same_before = (listed.field(name).to_numpy(zero_copy_only=False) for name in ("window", "n", "same_before"))
+                first, stop = block.bounds[text], block.bounds[text + 1]
+                own = hashes[first: max(first, stop - WINDOW + 1)].view(np.int64)
+                order = np.minimum(np.searchsorted(window, own), len(window) - 1)
+                place = np.flatnonzero(window[order] == own)
+                if not len(place):  # another row of the same id holds them
                     continue
-                place = place[order]
+                order, place = order[place], place + first
                 new = np.ones(len(order), bool)
-                new[1:] = (np.diff(place) != 1) | ~same_after[order][:-1] | ~same_before[order][1:]
+                # Equally many windows, each of them after the same word: the two always occur together.
+                new[1:] = (np.diff(place) != 1) | (np.diff(n[order]) != 0) | ~same_before[order][1:]
                 start, stop = place[new], place[np.append(np.flatnonzero(new)[1:], len(place)) - 1] + WINDOW
                 out["window"] += window[order][new].tolist()
-                out["check"] += check[order][new].tolist()
                 out["origin"] += [ids[block.first + text].as_py()] * len(start)
                 out["words"] += [(block.hashes[a:b] & _CODE).astype(np.uint32).view(np.int32) for a, b in zip(start, stop)]
                 out["whole"] += _span_checks(block.hashes, start, stop).tolist()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(out["window"], pa.int64()), pa.array(out["check"], pa.int32()), pa.array(out["origin"], ids.type),
+            [pa.array(out["window"], pa.int64()), pa.array(out["origin"], ids.type),
              pa.array(out["words"], pa.list_(pa.int32())), pa.array(out["whole"], pa.int64())], names=list(out))
 
 
@@ -197,25 +192,24 @@ def shared_passages(docs: DataFrame, shards: int) -> DataFrame:
     """
     id_type = docs.schema["id"].dataType.simpleString()
     known = docs.where("id is not null and text is not null")
-    noted = written(known.mapInArrow(_noted_phrases, f"id {id_type}, phrase long"), "noted-phrases")
-    recurring = written(noted.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    noted = written_alone(known.mapInArrow(_noted_phrases, f"id {id_type}, phrase long"), "noted-phrases")
+    recurring = written_alone(noted.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                         .where("low < high").select("phrase"), "recurring-phrases")
     by_text = noted.join(recurring, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
-    windows = written(
+    windows = written_alone(
         known.join(by_text, "id").select("id", "text", "phrases")
-        .mapInArrow(_shared_windows, f"window long, check int, id {id_type}, at long, before int, after int"), "shared-windows")
-    first = (
-        windows.groupBy("window", "check").agg(
-            F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"),
-            (F.min("before") == F.max("before")).alias("same_before"), (F.min("after") == F.max("after")).alias("same_after"))
-        .where("first.id < last").groupBy("first.id")
-        .agg(F.collect_list(F.struct("first.at", "window", "check", "same_before", "same_after")).alias("firsts")))
-    passages = written(
-        known.join(first, "id").select("id", "text", "firsts")
-        .mapInArrow(_passages, f"window long, check int, origin {id_type}, words array<int>, whole long").dropDuplicates(["window", "check"]), "passages")
-    held = (
-        windows.select("window", "check", shard_of("id", shards)).join(passages.select("window", "check"), ["window", "check"]).distinct())
-    return held.join(passages, ["window", "check"]).select("shard", "origin", "words", "whole")
+        .mapInArrow(_shared_windows, f"window long, id {id_type}, before int"), "shared-windows")
+    first = written_alone(
+        windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"),
+                                      (F.min("before") == F.max("before")).alias("same_before"))
+        .where("first < last").drop("last"), "first-windows")
+    by_text = first.groupBy(F.col("first").alias("id")).agg(F.sort_array(F.collect_list(F.struct("window", "n", "same_before"))).alias("firsts"))
+    passages = written_alone(
+        known.join(by_text, "id").select("id", "text", "firsts")
+        .mapInArrow(_passages, f"window long, origin {id_type}, words array<int>, whole long").dropDuplicates(["window"]), "passages")
+    held = written_alone(
+        windows.select("window", shard_of("id", shards)).join(passages.select("window"), "window").distinct(), "held-passages")
+    return held.join(passages, "window").select("shard", "origin", "words", "whole")
 
 
 def shard_of(name: str, shards: int):

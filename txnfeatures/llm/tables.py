@@ -20,6 +20,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`written`, and free the disk that the table's own shuffles took as soon as it is complete."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return written(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def running_total(df: DataFrame, group: str, order: list[str], value: str, name: str,
                   ranges: Column | None = None) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows, in the given order.
