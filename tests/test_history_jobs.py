@@ -132,3 +132,42 @@ def test_drift_matches_numpy(spark, data_root):
     swapped = {r.column_name: r.drift for r in column_drift(test, train).collect()}
     assert all(swapped[c] == pytest.approx(found[c][0], abs=1e-12) for c in swapped if swapped[c] is not None)
     assert column_drift(train, train.where(F.lit(False))).where("drift is not null").isEmpty()
+
+
+def test_training_values_use_only_the_past(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    rows = read_table(spark, folder, "train_transaction").toPandas()
+    times, labels = rows.TransactionDT.to_numpy(float), rows.isFraud.to_numpy(float)
+    columns = {c: rows[c].to_numpy(object) for c in ("ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain", "M1", "M2", "M3")}
+    columns["card_family"] = np.floor(rows.card1.to_numpy(float) / 1000)
+    want = []
+    for i, t in enumerate(times):
+        past = times < t
+        values = [None] * len(columns)
+        if past.any():
+            p = labels[past].mean()
+            for k, column in enumerate(columns.values()):
+                same = past & (column == column[i])
+                values[k] = p if pd.isna(column[i]) else (labels[same].sum() + 10 * p) / (same.sum() + 10)
+        want.append((int(rows.TransactionID[i]), int(rows.isFraud[i]), *(v if v is None else round(float(v), 9) for v in values)))
+    found = [tuple(r[:2]) + tuple(v if v is None else round(v, 9) for v in r[2:11]) for r in history_jobs.past_only_training_set(spark, folder).collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, want))
+
+
+def test_card_drift_matches_pandas(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    sides = []
+    for table in ("train_transaction", "test_transaction"):
+        rows = read_table(spark, folder, table).select("card1", "TransactionAmt").toPandas().dropna(subset=["card1"]).fillna(0.0)
+        sides.append({int(c): g.TransactionAmt for c, g in rows.groupby("card1")})
+    found = {r.card1: tuple(r)[1:] for r in history_jobs.card_amount_drift(spark, folder).collect()}
+    want = {}
+    for card in sides[0].keys() | sides[1].keys():
+        a, b = sides[0].get(card), sides[1].get(card)
+        changes = [None] * 5 if a is None or b is None else [b.mean() - a.mean(), *[b.quantile(p) - a.quantile(p) for p in (0.25, 0.5, 0.75, 0.95)]]
+        changes = [0.0 if c is not None and abs(c) < 1e-4 else c for c in changes]
+        std = None if a is None or len(a) < 2 else (0.0 if a.std() < 1e-4 else a.std())
+        shift = None if changes[0] is None or std is None else abs(changes[0]) / (std + 1e-6)
+        want[card] = (0 if a is None else len(a), 0 if b is None else len(b), None if a is None else a.mean(), None if b is None else b.mean(),
+                      *changes, shift, int(shift is not None and shift > 2))
+    _same(found, want)

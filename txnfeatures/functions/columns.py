@@ -237,3 +237,28 @@ def keyed_join(df: DataFrame, table: DataFrame, keys: list[str], defaults: dict[
     if defaults:
         joined = joined.withColumns({c: F.coalesce(F.col(c), d) for c, d in defaults.items()})
     return joined.drop("_salt")
+
+
+def heavy_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """The values of ``key`` that hold more than ``share`` of all rows: at most ``1 / share`` of them."""
+    counts = df.groupBy(key).count()
+    top = counts.orderBy(F.col("count").desc()).limit(int(1 / share) + 1).collect()
+    limit = share * df.count()
+    return [r[0] for r in top if r[0] is not None and r["count"] > limit]
+
+
+def spread_join(df: DataFrame, table: DataFrame, key: str, parts: int = 32) -> DataFrame:
+    """Left-join a lookup by one key, with the rows of heavy keys spread over ``parts`` tasks.
+
+    Lookup rows of heavy keys are copied once per part, and their rows pick a part by
+    their hash, so the join stays balanced without broadcasts or adaptive execution.
+    Rows without a key spread as in :func:`keyed_join`.
+    """
+    heavy = heavy_keys(df.select(key), key)
+    if not heavy:
+        return keyed_join(df, table, [key])
+    marks = F.xxhash64(*[F.col(c) for c in ([c for c in (C.ID, C.TIME) if c in df.columns] or df.columns)])
+    part = F.when(F.col(key).isNull(), marks).when(F.col(key).isin(heavy), F.pmod(marks, F.lit(parts))).otherwise(F.lit(0))
+    copies = F.when(F.col(key).isin(heavy), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    copied = table.withColumn("_salt", F.explode(copies)).withColumn("_salt", F.col("_salt").cast("long"))
+    return df.withColumn("_salt", part.cast("long")).join(copied, [key, "_salt"], "left").drop("_salt")

@@ -125,6 +125,18 @@ def average_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return average_ranks_from(prefix_counts(value_counts(df, keys, value), keys, value), keys, value)
 
 
+def numbered(df: DataFrame, order: Column, name: str = "number") -> DataFrame:
+    """Number all rows from 0 in the given order, in many tasks; the result is a stored table."""
+    from ..session import stored
+
+    ranged = stored(df.withColumn("_order", order).repartitionByRange("_order").withColumn("_pid", F.spark_partition_id()), "ranged-rows")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = ranged.groupBy("_pid").count().select("_pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_pid").orderBy("_order"))
+    return ranged.withColumn("_inside", inside).join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col("_offset") + F.col("_inside") - 1).drop("_pid", "_order", "_inside", "_offset")
+
+
 def prefix_sums(df: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
     """Replace each amount by its sum over the group's rows up to and including this value.
 

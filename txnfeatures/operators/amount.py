@@ -73,7 +73,7 @@ def card_amount_table(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT,
 def card_amount_stats(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT) -> DataFrame:
     """Attach the card's amount statistics to each of its rows; null for a null card."""
     table = card_amount_table(df, card, amount)
-    return X.keyed_join(df, table, [card])
+    return X.spread_join(df, table, card)
 
 
 def amount_deviation(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT,
@@ -81,7 +81,7 @@ def amount_deviation(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT,
     """|a - card mean| / (card sample deviation + epsilon), and an outlier flag above the threshold."""
     rows = with_amount0(df.where(F.col(card).isNotNull()), amount)
     stats = rows.groupBy(card).agg(F.avg(AMOUNT0).alias("_mean"), F.stddev_samp(AMOUNT0).alias("_std"))
-    joined = X.keyed_join(df, stats, [card])
+    joined = X.spread_join(df, stats, card)
     dev = F.abs(X.amount_or_zero(amount) - F.col("_mean")) / (F.col("_std") + F.lit(epsilon))
     return joined.withColumns({
         "amt_deviation_from_mean": dev,
@@ -141,7 +141,7 @@ def behavior_consistency(df: DataFrame, card: str = C.CARD, amount: str = C.AMOU
         s = F.stddev_samp(f"_{k}")
         aggs += [s.alias(f"{k}_user_std"), (F.lit(1.0) / (s + F.lit(epsilon))).alias(f"{k}_consistency")]
     table = rows.groupBy(card).agg(*aggs)
-    return X.keyed_join(df, table, [card])
+    return X.spread_join(df, table, card)
 
 
 def configured_features(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT,
@@ -149,7 +149,7 @@ def configured_features(df: DataFrame, card: str = C.CARD, amount: str = C.AMOUN
     """Configured extras: card amount percentiles, a 95 ending, card family times amount and crosses."""
     names = [f"card_amt_p{int(round(p * 100))}" for p in percentiles]
     table = card_amount_table(df, card, amount, percentiles, names, moments=False)
-    joined = X.keyed_join(df, table, [card])
+    joined = X.spread_join(df, table, card)
     a = X.amount_or_zero(amount)
     family = F.floor(F.col(card) / 1000)
     return joined.withColumns({

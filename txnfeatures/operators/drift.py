@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import config as C
 from ..functions import columns as X
 from ..functions.ranks import prefix_sums
 from ..session import stored
+from .amount import card_amount_table
+from .history import negligible_as_zero
 
 
 def _value_counts(before: DataFrame, after: DataFrame, columns: list[str], numeric: bool) -> DataFrame:
@@ -53,3 +56,26 @@ def column_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     found = drifts[0] if len(drifts) == 1 else drifts[0].unionByName(drifts[1])
     at_most_one = F.when(F.col("drift") > 1, F.lit(1.0)).otherwise(F.col("drift"))  # sums of shares may round up
     return names.join(found, "column_name", "left").select("column_name", at_most_one.alias("drift"), "unseen_share")
+
+
+CARD_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
+
+
+def card_amount_drift(before: DataFrame, after: DataFrame, card: str = C.CARD, amount: str = C.AMOUNT, limit: float = 2.0) -> DataFrame:
+    """Per card of either table, how its amounts changed, and whether it moved.
+
+    ``shift`` is the change of the mean in standard deviations of the earlier amounts, and
+    ``moved`` is 1 where it exceeds ``limit``. A card without rows in one table has no
+    changes; one with a single earlier row has no shift. Missing amounts count as 0.
+    """
+    sides = []
+    for df, side in ((before, "train"), (after, "test")):
+        known = df.where(F.col(card).isNotNull()).select(card, amount)
+        stats = card_amount_table(known, card, amount, list(CARD_QUANTILES.values()), list(CARD_QUANTILES))
+        sides.append(stats.select(card, F.col("card_amt_count").alias(f"{side}_rows"), F.col("card_amt_mean").alias(f"{side}_mean"),
+                                  F.col("card_amt_std").alias(f"{side}_std"), *[F.col(q).alias(f"{side}_{q}") for q in CARD_QUANTILES]))
+    change = {q: negligible_as_zero(F.col(f"test_{q}") - F.col(f"train_{q}")) for q in ("mean", *CARD_QUANTILES)}
+    shift = F.abs(change["mean"]) / (negligible_as_zero(F.col("train_std")) + 0.000001)
+    return sides[0].join(sides[1], card, "full").select(
+        card, *[F.coalesce(f"{s}_rows", F.lit(0)).cast("long").alias(f"{s}_rows") for s in ("train", "test")], "train_mean", "test_mean",
+        *[c.alias(f"{q}_change") for q, c in change.items()], shift.alias("shift"), X.flag(shift > limit).alias("moved"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import columns as X
+from ..functions.ranks import prefix_sums
+from ..session import stored
 from .temporal import velocity_table
 
 BUCKET_SECONDS = 604800
@@ -85,3 +87,31 @@ def card_history(payments: DataFrame, history: DataFrame, windows: Sequence[int]
         "seconds_since_last": F.col(time) - F.col("prior_time"),
         "amt_deviation_from_mean": distance / (F.col("prior_amt_std") + 0.000001),
     }).drop("prior_time")
+
+
+def past_fraud_rates(df: DataFrame, columns: Sequence[str], alpha: float = 10.0, time: str = C.TIME, label: str = C.LABEL) -> DataFrame:
+    """Add ``{c}_past_fraud_rate``: the smoothed fraud rate of the row's value among rows of earlier seconds.
+
+    The rate is ``(s + alpha * p) / (n + alpha)`` for ``n`` earlier rows with the value, of
+    which ``s`` are frauds, and ``p`` for a missing value; ``p`` is the fraud rate of all
+    earlier rows. Rows without a time, or before all others, get null. A row's own label
+    and later rows change nothing.
+    """
+    everything = F.lit("").alias("_all")
+    values = df.where(F.col(time).isNotNull()).select(F.col(time).alias("_time"), F.col(label).cast("long").alias("_label"), everything,
+                                                      *[F.col(c).cast("string").alias(c) for c in columns])
+    counts = (
+        values.unpivot(["_time", "_label"], ["_all", *columns], "_column", "_value").where("_value is not null")
+        .groupBy("_column", "_value", "_time").agg(F.count(F.lit(1)).alias("_n"), F.sum("_label").alias("_s")))
+    counts = stored(counts, "values-by-second")
+    upto = prefix_sums(counts.withColumnsRenamed({"_n": "_n_upto", "_s": "_s_upto"}), ["_column", "_value"], "_time", ["_n_upto", "_s_upto"])
+    past = stored(counts.join(upto, ["_column", "_value", "_time"]).select(
+        "_column", "_value", F.col("_time").alias(time), (F.col("_n_upto") - F.col("_n")).alias("_n"), (F.col("_s_upto") - F.col("_s")).alias("_s")), "past-counts")
+    overall = past.where("_column = '_all' and _n > 0").select(time, (F.col("_s") / F.col("_n")).alias("_p"))
+    out = X.keyed_join(df, overall, [time])
+    for c in columns:
+        own = past.where(F.col("_column") == c).select(F.col("_value").alias("_key"), time, "_n", "_s")
+        joined = X.keyed_join(out.withColumn("_key", F.col(c).cast("string")), own, ["_key", time])
+        rate = (F.coalesce("_s", F.lit(0)) + alpha * F.col("_p")) / (F.coalesce("_n", F.lit(0)) + alpha)
+        out = joined.withColumn(f"{c}_past_fraud_rate", rate).drop("_key", "_n", "_s")
+    return out.drop("_p")

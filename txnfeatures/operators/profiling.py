@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as X
-from ..functions import ranks as R
+from ..functions.selection import column_quantiles
 from ..functions.shipping import ship
 
 
@@ -158,9 +158,9 @@ def describe_columns(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, linear quartiles and max of every numeric column."""
     numeric = X.numeric_columns(df)
     stats = column_stats(df, numeric)
-    values = long_form(df, numeric).select("column_name", "value")
-    quart = R.quantiles(values, ["column_name"], "value", (0.25, 0.5, 0.75), ("q25", "median", "q75"))
-    out = stats.join(quart.drop("rows"), "column_name", "left")
+    found = column_quantiles(df, numeric, (0.25, 0.5, 0.75))
+    quart = df.sparkSession.createDataFrame([(c, *q) for c, q in found.items()], "column_name string, q25 double, median double, q75 double")
+    out = stats.join(quart, "column_name", "left")
     return out.orderBy("position").select(
         "column_name", F.col("present").cast("long").alias("count"), "mean",
         F.when(F.col("present") >= 2, F.col("std")).alias("std"), "min", "q25", "median", "q75", "max")

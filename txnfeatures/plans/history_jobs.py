@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import cleaning as Q
-from ..operators.drift import column_drift
+from ..operators import drift as D
 from ..operators.fitted_cleaning import FittedCleaner
-from ..operators.history import card_history
+from ..operators.history import card_history, past_fraud_rates
 from ..session import run_dir, stored
 from ..sources import csv_batch
 from ..sources import tables as S
@@ -50,4 +50,19 @@ def fitted_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far each column shared by the training and the test payments has shifted."""
-    return column_drift(S.read_table(spark, folder, S.TRAIN_TRANSACTION), S.read_table(spark, folder, S.TEST_TRANSACTION))
+    return D.column_drift(S.read_table(spark, folder, S.TRAIN_TRANSACTION), S.read_table(spark, folder, S.TEST_TRANSACTION))
+
+
+def card_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each card's amounts changed from the training to the test period."""
+    return D.card_amount_drift(S.read_table(spark, folder, S.TRAIN_TRANSACTION), S.read_table(spark, folder, S.TEST_TRANSACTION))
+
+
+def past_only_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows whose category rates and card history use only earlier payments; the table is written."""
+    columns = [*C.ENCODED_COLUMNS, "card_family"]
+    train = S.read_table(spark, folder, S.TRAIN_TRANSACTION).select(C.ID, C.LABEL, C.TIME, C.CARD, C.AMOUNT, *C.ENCODED_COLUMNS)
+    rated = stored(past_fraud_rates(train.withColumn("card_family", F.floor(F.col(C.CARD) / 1000)), columns), "past-rates")
+    path = f"{run_dir(spark, 'past_only_training_set')}/rows"
+    card_history(rated, rated).select(C.ID, C.LABEL, *[f"{c}_past_fraud_rate" for c in columns], *VELOCITIES, *HISTORY).write.parquet(path)
+    return spark.read.parquet(path)
