@@ -92,9 +92,8 @@ def _regions(shared, reach: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            rows = []
             for block in hash_words(batch.column(1), letters_only=True):
-                at, seeds = [], []
+                rows, at, seeds = [], [], []
                 for m, found in enumerate(seeds_of(block.hashes)):
                     hits = _contains(shared.value, found)
                     owner = np.searchsorted(block.bounds, hits, "right") - 1
@@ -114,10 +113,9 @@ def _regions(shared, reach: int):
                     words = block.hashes[begin: min(high, at[end - 1] + reach)]
                     rows.append((ids[block.first + owner[start]], int(begin - low), words.tobytes(), seeds[start:end],
                                  (at[start:end] - begin).astype(np.int32)))
-            columns = list(zip(*rows)) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "begin", "words", "seeds", "places"])
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 names=["doc_id", "begin", "words", "seeds", "places"])
     return run
 
 
