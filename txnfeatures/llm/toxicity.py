@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship
-from .tables import written
+from .tables import written_alone
 from .words import WordBlock, hash_words, mix
 
 ship(__name__)
@@ -157,20 +157,20 @@ def fit_ratios(labelled: DataFrame) -> GramRatios:
     every distinct gram, so it grows with the vocabulary and rare expressions keep
     their own ratio in a corpus of any size.
     """
-    counts = written(
+    counts = written_alone(
         labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_gram_counts, "gram long, toxic long, ordinary long")
         .groupBy("gram").agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("ordinary").cast("double").alias("ordinary")), "toxicity-grams")
     both, context = (F.col("toxic") + F.col("ordinary")).alias("both"), F.shiftrightunsigned("gram", 8).alias("context")
     short = F.col("gram").bitwiseAND((1 << SHORT_BITS) - 1).alias("short")
     classes = ("toxic", "ordinary", "both")
-    contexts = written(
+    contexts = written_alone(
         counts.select(context, "toxic", "ordinary", both).groupBy("context").agg(
             *[F.sum(c).alias(f"{c}_total") for c in classes],
             *[F.sum((F.col(c) > 0).cast("double")).alias(f"{c}_kinds") for c in classes]),
         "toxicity-contexts")
     continued = counts.groupBy(short).agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.shiftright("short", 8))
-    continued = written(continued, "toxicity-continuations")
-    spread = written(continued.groupBy("before").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")), "toxicity-continuations")
+    continued = written_alone(continued, "toxicity-continuations")
+    spread = written_alone(continued.groupBy("before").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")), "toxicity-continuations")
     continuation = (F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") / LETTERS) / F.col("all")
     # The narrow join comes first, so that the second one moves few columns.
     backed = counts.select("*", short).join(continued.join(spread, "before").select("short", continuation.alias("continuation")), "short")
@@ -204,10 +204,11 @@ def fit_toxicity(labelled: DataFrame, curve_rows: int = CURVE_ROWS) -> ToxicityM
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     rows = rows.withColumn("_part", F.pmod(F.xxhash64("text"), F.lit(10)))
     ratios = fit_ratios(rows.where("_part <> 0"))
-    shared = rows.sparkSession.sparkContext.broadcast(ratios)
+    # Plain arrays: workers can read them without this package.
+    shared = rows.sparkSession.sparkContext.broadcast((ratios.grams, ratios.ratios))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordRatios(shared.value)
+        words = WordRatios(GramRatios(*shared.value))
         for batch in batches:
             found = evidence(words, batch.column(0))
             yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in found.T), batch.column(1)], names=["a", "b", "c", "d", "toxic"])
@@ -221,11 +222,11 @@ def fit_toxicity(labelled: DataFrame, curve_rows: int = CURVE_ROWS) -> ToxicityM
 
 def toxicity_score(model: ToxicityModel, text: Column, df: DataFrame) -> Column:
     """Score of a text column between 0 and 1; null and empty texts get the score of a text without evidence."""
-    shared, curve = df.sparkSession.sparkContext.broadcast(model.ratios), model.curve
+    shared, curve = df.sparkSession.sparkContext.broadcast((model.ratios.grams, model.ratios.ratios)), model.curve
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordRatios(shared.value)
+        words = WordRatios(GramRatios(*shared.value))
         for texts in batches:
             yield pa.array(1 / (1 + np.exp(-np.clip(evidence(words, texts) @ curve, -30, 30))))
 
