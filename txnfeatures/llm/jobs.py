@@ -51,7 +51,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document. A third of the ids is held out: their labels are never learnt from."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit_toxicity(docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+    # Labels grow with the corpus, so they are never broadcast: small inputs run the plan of large ones.
+    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic").hint("merge"), "doc_id")
+    model = fit_toxicity(labelled.select("text", "toxic"))
     return (
         docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity_score(model, F.col("text"), docs).alias("score"))
         .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
