@@ -16,7 +16,7 @@ from txnfeatures.llm.chat_formatting import rotated_dialogues
 from txnfeatures.llm.chunk_fingerprints import edit_resistance, text_fingerprints
 from txnfeatures.llm.components import connected_components
 from txnfeatures.llm.decontamination import benchmark_overlaps, without_benchmark
-from txnfeatures.llm.hilbert_sharding import equal_runs, hilbert_index, sharded_documents, with_curve
+from txnfeatures.llm.hilbert_sharding import balanced_runs, copies_together, equal_runs, hilbert_index, sharded_documents, with_curve
 from txnfeatures.llm.license_scan import SENTENCES, license_matches, scan
 from txnfeatures.llm.line_dedup import without_repeated_lines
 from txnfeatures.llm.mixing import mix_sources, mixed_documents
@@ -162,13 +162,25 @@ def test_every_speaker_gets_a_rendering(spark):
     turns = spark.createDataFrame(
         [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|assistant|>"), (1, 2, "Bo Li", "Hello"), (1, 3, "Ann", None), (2, 0, None, "alone"), (None, 300, "Ann", "late")],
         "conv_id long, turn long, role string, text string")
-    rows = {(r.conv_id, r.part, r.speaker): r for r in rotated_dialogues(turns).collect()}
-    assert set(rows) == {(1, 0, "Ann"), (1, 0, "Bo Li"), (2, 0, "unknown"), (None, 1, "Ann")}
-    ann = rows[1, 0, "Ann"]
+    rows = {(r.conv_id, r.speaker): r for r in rotated_dialogues(turns).collect()}
+    assert set(rows) == {(1, "Ann"), (1, "Bo Li"), (2, "unknown"), (None, "Ann")}
+    ann = rows[1, "Ann"]
     assert ann.text == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |assistant|><|end|>\n<|user name=Bo_Li|>\nHello<|end|>\n"
                         "<|assistant|>\n<|end|>\n")
     assert [ann.text[m.start:m.stop] for m in ann["mask"]] == ["Hi < |assistant|><|end|>", "<|end|>"]
-    assert [rows[1, 0, "Bo Li"].text[m.start:m.stop] for m in rows[1, 0, "Bo Li"]["mask"]] == ["Hello<|end|>"]
+    assert [rows[1, "Bo Li"].text[m.start:m.stop] for m in rows[1, "Bo Li"]["mask"]] == ["Hello<|end|>"]
+
+
+def test_a_long_dialogue_stays_in_one_piece(spark):
+    said = [(7, i, ("Ann", "Bo")[i % 2], f"turn {i}") for i in range(1000)]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").repartition(5)
+    rows = {r.speaker: r for r in rotated_dialogues(turns).collect()}
+    assert set(rows) == {"Ann", "Bo"}
+    for k, name in enumerate(("Ann", "Bo")):
+        row = rows[name]
+        assert [row.text[m.start:m.stop] for m in row["mask"]] == [f"turn {i}<|end|>" for i in range(k, 1000, 2)]
+        assert (row.n_turns, row.n_trained, row.text.count("<|end|>")) == (1000, 500, 1000)
+    assert rotated_dialogues(turns.limit(0)).count() == 0
 
 
 def test_mix_reaches_its_targets(spark, texts):
@@ -195,6 +207,35 @@ def test_mix_keeps_documents_without_an_id(spark):
     assert abs(len(mixed) - 1.5 * 24) <= 1
 
 
+def test_mix_holds_sources_in_proportion_everywhere(spark):
+    rows = [(i, " ".join(["word"] * 20 + [str(i)]), "ab"[i // 300]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.source for r in mixed_documents(docs, block_words=21).collect()]
+    share = order.count("a") / len(order)
+    assert 0.6 < share < 0.7  # the target of the first source is twice its size, and the other's once
+    for start in range(0, len(order) - 100, 50):
+        assert abs(order[start:start + 100].count("a") / 100 - share) < 0.1
+
+
+def test_shards_keep_copies_together(spark):
+    rng = random.Random(5)
+    texts = [" ".join(_words(rng, rng.randint(1, 40))) for _ in range(600)] + ["", None]
+    rows = [(i, texts[i % 602], f"https://site.example/{rng.randint(0, 9)}") for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select(
+        "*", (F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("size"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("copy"))
+    placed = with_curve(docs, ["source", "size"])
+    assert with_curve(docs, ["source"]).select("source", "curve_index").distinct().count() == 10  # names that begin alike stay apart
+    order = ["curve_index", "copy", "doc_id"]
+    runs = balanced_runs(copies_together(placed, "copy"), order, "size", "copy", 8).toPandas()
+    assert len(runs) == 1800 and (runs.groupby("copy").shard.nunique() == 1).all()
+    sizes = runs.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() / sizes.min() < 1.1
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in runs.groupby("shard"))
+    one = balanced_runs(placed.withColumn("copy", F.lit(1)), order, "size", "copy", 8).groupBy("shard").agg(F.sum("size").alias("s")).toPandas()
+    assert len(one) == 8 and one.s.max() / one.s.min() < 1.1  # a group larger than a shard is divided
+    assert balanced_runs(copies_together(placed.limit(0), "copy"), order, "size", "copy", 8).count() == 0
+
+
 def test_hilbert_curve_never_jumps_and_runs_are_equal(spark, texts):
     import numpy as np
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranks import prefix_counts
 from ..functions.shipping import ship
 from .tables import written
 
@@ -49,13 +50,18 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
+def _text_cell(df: DataFrame, name: str, cells: int) -> Column:
+    """A text column's cell: how many of its quantiles come before the whole text. Null counts as empty."""
+    value = F.coalesce(F.col(name), F.lit(""))
+    ranked = prefix_counts(df.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("cnt")), [], "value")
+    reached = [F.floor(rows * cells / F.col("total")) for rows in (F.col("below"), F.col("below") + F.col("cnt"))]
+    cuts = [F.lit(r.value) for r in ranked.where(reached[0] < reached[1]).select("value").collect()]  # at most one per cell
+    return F.size(F.filter(F.array(*cuts).cast("array<string>"), lambda cut: cut < value)).cast("double")
+
+
 def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the column's own order; text counts by its first seven bytes, null as lowest."""
-    kind = dict(df.dtypes)[name]
-    if kind == "string":
-        first = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        number = F.conv(first, 16, 10).cast("double")
-    elif kind in ("date", "timestamp", "timestamp_ntz"):
+    """A column as a number in the column's own order, null as lowest."""
+    if dict(df.dtypes)[name] in ("date", "timestamp", "timestamp_ntz"):
         number = F.col(name).cast("timestamp").cast("double")
     else:
         number = F.col(name).try_cast("double")
@@ -64,10 +70,12 @@ def _number(df: DataFrame, name: str) -> Column:
 
 def with_curve(df: DataFrame, dimensions: list[str], name: str = "curve_index", bits: int = BITS) -> DataFrame:
     """Add each row's position on the curve through the quantised ``dimensions``."""
-    numbers = [_number(df, d) for d in dimensions]
-    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(n, steps, 10_000).alias(f"_{i}") for i, n in enumerate(numbers)]).first()
-    edges = [np.unique(np.array(c if c is not None else [], float)) for c in cuts]
+    cells = 1 << bits
+    texts = {d for d in dimensions if dict(df.dtypes)[d] == "string"}
+    numbers = [_text_cell(df, d, cells) if d in texts else _number(df, d) for d in dimensions]
+    steps = [k / cells for k in range(1, cells)]
+    cuts = df.agg(F.lit(0), *[F.percentile_approx(n, steps, 10_000).alias(d) for d, n in zip(dimensions, numbers) if d not in texts]).first()
+    edges = [np.arange(cells - 1.0) if d in texts else np.unique(np.array(cuts[d] or [], float)) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(*values: pd.Series) -> pd.Series:
@@ -76,6 +84,54 @@ def with_curve(df: DataFrame, dimensions: list[str], name: str = "curve_index",
     return df.withColumn(name, curve(*numbers))
 
 
+def copies_together(df: DataFrame, group: str, place: str = "curve_index") -> DataFrame:
+    """Give all rows of a group the lowest place that one of them has."""
+    df = written(df, "shard-places")
+    spread = (
+        df.groupBy(F.col(group).alias("_group")).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        .where("_first < _last").drop("_last"))
+    return (
+        df.join(written(spread, "shard-groups"), F.col(group) == F.col("_group"), "left")
+        .withColumn(place, F.coalesce("_first", place)).drop("_group", "_first"))
+
+
+def balanced_runs(df: DataFrame, order: list[str], size: str, group: str, shards: int, whole: float = 0.1) -> DataFrame:
+    """Add ``shard`` and ``slot``: runs of the given order with nearly equal sums of ``size``.
+
+    ``order`` must keep the rows of a ``group`` side by side. A cut that would fall
+    inside a group moves to the group's nearer end, unless the group is larger than
+    the share ``whole`` of a shard. So only such large groups are ever divided.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = written(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "shard-order")
+    parts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum(size).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = written(parts.select("_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_size")]), "shard-offsets")
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = written(
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn("_rank", F.col("_rows_before") + F.count(F.lit(1)).over(inside))
+        .withColumn("_start", F.col("_size_before") + F.coalesce(F.sum(size).over(inside), F.lit(0)))
+        .drop("_part", "_rows_before", "_size_before"), "shard-ranks")
+    share = (parts.agg(F.sum("_size")).first()[0] or 0) / shards
+    even = [k * share for k in range(1, shards)]
+    across = F.array(*[F.lit(cut) for cut in even]).cast("array<double>")
+    at_cut = placed.where(F.exists(across, lambda cut: (F.col("_start") < cut) & (cut <= F.col("_start") + F.col(size))))
+    groups = [r[0] for r in at_cut.select(group).distinct().collect()]  # at most one per cut
+    spans = placed.where(F.col(group).isin(groups)).groupBy(group).agg(
+        F.min("_start").alias("low"), F.max(F.col("_start") + F.col(size)).alias("high")).collect()
+    cuts = []
+    for cut in even:
+        ends = [end for s in spans if s.low < cut < s.high and s.high - s.low <= whole * share for end in (s.low, s.high)]
+        cuts.append(float(min(ends, key=lambda end: abs(end - cut), default=cut)))
+    shard = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<double>"), lambda cut: cut <= F.col("_start")))
+    placed = placed.withColumn("shard", shard)
+    firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
+    return (
+        placed.join(F.broadcast(firsts), "shard")  # one row per shard
+        .withColumn("slot", (F.col("_rank") - F.col("_first")).cast("long")).drop("_rank", "_start", "_first"))
+
+
 def equal_runs(df: DataFrame, order: list[str], shards: int) -> DataFrame:
     """Add ``shard`` and ``slot``: equal runs of the given order, their sizes at most one row apart.
 

@@ -13,7 +13,7 @@ from ..sources.tables import read_table
 from .chat_formatting import rotated_dialogues
 from .chunk_fingerprints import edit_resistance
 from .decontamination import benchmark_overlaps
-from .hilbert_sharding import equal_runs, with_curve
+from .hilbert_sharding import balanced_runs, copies_together, with_curve
 from .license_scan import license_matches
 from .line_dedup import without_repeated_lines
 from .main_text import extract_main_text
@@ -38,13 +38,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign every document to one of eight equal runs of a Hilbert curve over source, language and size."""
+    """Cut the documents into eight runs of equal size along a Hilbert curve over source, language and size; copies stay together."""
+    text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, folder, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "source", "lang")
-    placed = equal_runs(with_curve(docs, ["source", "lang", "size"]), ["curve_index", "text_crc32", "doc_id"], SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "curve_index")
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"), "source", "lang")
+    placed = copies_together(with_curve(docs, ["source", "lang", "size"]), "text_hash")
+    runs = balanced_runs(placed, ["curve_index", "text_hash", "doc_id"], "size", "text_hash", SHARDS)
+    return runs.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"), "curve_index")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +62,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes and from which slot on, with its source's size and target."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("key"), "source", word_count(F.col("text")).alias("size"))
     placed, mix = mix_sources(docs)
-    taken = mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+    taken = mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"), F.min("slot").alias("first_slot"))
     return placed.join(taken, "key", "left").select(
-        F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+        F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source", "first_slot")
 
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:

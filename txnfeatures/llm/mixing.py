@@ -125,7 +125,8 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
     """The documents of the mix: each whole, once for every time that the mix takes at least half its words.
 
-    Columns are those of ``docs``. Documents that the mix leaves out, and those
+    They come in the order of their slots, so every stretch of the written files
+    holds the sources in proportion. Columns are those of ``docs``. Documents that the mix leaves out, and those
     without words, go. Documents may lack an id or share one: rows are told apart
     by id, source and text together.
     """
@@ -133,10 +134,12 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
     sized = docs.select(row_key.alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     placed, mix = mix_sources(sized, **options)
     copies = written(
-        mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"))
+        mix.groupBy("key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"), F.min("slot").alias("_first"), F.max("slot").alias("_last"))
         .join(placed.groupBy("key").agg(F.sum("size").alias("_size")), "key")
-        .select(F.col("key").alias("_key"), F.floor(F.col("_taken") / F.col("_size") + 0.5).cast("int").alias("_copies"))
+        .select(F.col("key").alias("_key"), F.floor(F.col("_taken") / F.col("_size") + 0.5).cast("int").alias("_copies"), "_first", "_last")
         .where("_copies > 0"), "mix-copies")
+    between = (F.col("_last") - F.col("_first")) / F.greatest(F.col("_copies") - 1, F.lit(1))
     return (
         docs.select(row_key.alias("key"), F.struct("*").alias("row")).join(copies, F.col("key") == F.col("_key"))
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))
+        .select("row", F.explode(F.transform(F.sequence(F.lit(0), F.col("_copies") - 1), lambda i: F.col("_first") + i * between)).alias("_slot"))
+        .repartitionByRange("_slot").sortWithinPartitions("_slot").select("row.*"))
