@@ -23,9 +23,10 @@ SHORT_PARTS = (
     '<div class="login signup">{}</div>', '<div class="byline meta">{}</div>')
 LONG_PARTS = (
     "<aside>{}</aside>", '<div class="sidebar">{}</div>', '<div id="sidebar" class="widget">{}</div>', '<div class="ad">{}</div>', '<div class="ads">{}</div>',
-    '<div class="advert advertisement">{}</div>', '<div class="sponsored promo">{}</div>', '<div class="banner">{}</div>',
-    '<div class="cookie notice">{}</div>', '<div class="cookie-consent" role="dialog">{}</div>', '<div class="alert" role="alert">{}</div>',
-    '<div class="privacy gdpr popup modal">{}</div>', '<section class="comments">{}</section>', '<div id="comments"><div class="comment reply">{}</div></div>',
+    '<div class="advert">{}</div>', '<div class="advertisement">{}</div>', '<div class="sponsored promo">{}</div>', '<div class="banner">{}</div>',
+    '<div class="notice">{}</div>', '<div class="cookie notice">{}</div>', '<div class="cookie-consent" role="dialog">{}</div>', '<div class="alert" role="alert">{}</div>',
+    '<div class="privacy gdpr popup modal">{}</div>', '<section class="comments">{}</section>', '<section id="reader-comments">{}</section>',
+    '<div id="comments"><div class="comment reply">{}</div></div>',
     '<ol class="comment-list"><li class="comment">{}</li></ol>', '<section id="disqus_thread" class="discussion responses">{}</section>')
 
 
@@ -51,9 +52,9 @@ def labelled_page(rng: random.Random) -> str:
         if rng.random() < 0.15:
             text = f'<a href="/">{text[:12]}</a>{text[12:]}'
         body.append(_block(rng, tag, text, 1))
-    if rng.random() < 0.25:
-        part = rng.choice(LONG_PARTS + SHORT_PARTS).format(_block(rng, "p", _text(rng, rng.randint(1, 3)), 0))
-        body.insert(rng.randint(1, len(body)), part)
+    for _ in range(rng.choice((0, 0, 1, 1, 2, 3))):  # parts inside the article that don't belong to it
+        inner = "".join(_block(rng, rng.choice(("p", "p", "div", "li", "h3", "label")), _text(rng, rng.randint(1, 4)), 0) for _ in range(rng.randint(1, 3)))
+        body.insert(rng.randint(1, len(body)), rng.choice(LONG_PARTS + SHORT_PARTS).format(inner))
     parts = []
     for _ in range(rng.randint(2, 7)):
         kind = rng.random()

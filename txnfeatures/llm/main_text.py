@@ -25,7 +25,20 @@ ship(__name__)
 
 STEPS = 120
 RATE = 0.3
-PENALTY = 1e-3
+PENALTY = 1e-4
+#: Tags that say what a part of a page is for.
+PURPOSE = frozenset("article main section aside nav header footer form".split())
+
+
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The marks of the nearest element around a block that says what it is for."""
+    end = len(path)
+    while end and path[end - 1][0] != "." and path[end - 1] not in PURPOSE:
+        end -= 1
+    start = end
+    while start and path[start - 1][0] == ".":
+        start -= 1
+    return path[max(start - 1, 0):end]
 
 
 def features(block: Block) -> set[str]:
@@ -34,6 +47,7 @@ def features(block: Block) -> set[str]:
     found = {"bias", f"last:{block.path[-1] if block.path else ''}", f"words:{min(words.bit_length(), 7)}",
              f"linked:{round(4 * block.linked / len(block.text))}"}
     found.update(f"in:{mark}" for mark in block.path if mark not in ("html", "body", "div"))
+    found.update(f"nearest:{mark}" for mark in _container(block.path) if mark != "div")
     if block.text[-1] in ".!?:;\"”»…":
         found.add("ends as a sentence")
     if "©" in block.text:

@@ -18,9 +18,11 @@ ship(__name__)
 
 INLINE = frozenset((
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong "
-    "sub sup time tt u var wbr").split())
+    "sub sup time tt u var wbr math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover").split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title svg math iframe object canvas audio video select textarea button".split())
+HIDDEN = frozenset("script style template noscript head title svg annotation iframe object canvas audio video select textarea button".split())
+#: Inside these a slash at the end of a tag closes it; elsewhere it means nothing.
+DRAWN = frozenset(("svg", "math"))
 RAW = frozenset("script style textarea title iframe noscript".split())
 #: Tags whose start ends an open element of the same kind.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -30,7 +32,7 @@ SCOPES = frozenset("ul ol dl table article section aside nav div main body heade
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?P<close>>|\Z)", re.S)
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?=>|\Z)|[^>]*)(?P<close>>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|hidden|aria-hidden|style|data-main)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 SPACE = re.compile(r"\s+")
@@ -107,11 +109,11 @@ def leaf_blocks(page: str) -> list[Block]:
         if token["end"]:
             places = [i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag]
             if places and (tag not in INLINE or not any(e.tag in SCOPES for e in stack[places[0] + 1:])):
-                if any(e.tag not in INLINE for e in stack[places[0]:]):
+                if not stack[places[0]].hidden and any(e.tag not in INLINE for e in stack[places[0]:]):
                     built.flush(stack)
                 del stack[places[0]:]
             continue
-        if tag in INLINE:
+        if tag in INLINE or tag in HIDDEN or (stack and stack[-1].hidden):
             if tag == "br":
                 built.pieces.append(" ")
         else:
@@ -122,7 +124,8 @@ def leaf_blocks(page: str) -> list[Block]:
                     break
                 if stack[i].tag in SCOPES:
                     break
-        if tag not in VOID and not token["attrs"].rstrip().endswith("/"):
+        closed = token["attrs"].endswith("/") and (tag in DRAWN or any(e.tag in DRAWN for e in stack))
+        if tag not in VOID and not closed:
             stack.append(_opened(tag, token["attrs"], bool(stack) and stack[-1].hidden))
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b", re.I).search(page, at)
