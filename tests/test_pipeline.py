@@ -50,3 +50,18 @@ def test_settings_change_the_features(spark, tmp_path):
     instant = datetime(2018, 3, 3, 12) + timedelta(seconds=row.TransactionDT)
     assert row.TransactionDT_dayofweek == instant.weekday()
     assert row.ProductCD == "rare" and row.card4_card6_combo != "rare_rare"
+
+
+def test_columns_without_a_part_in_features_are_copied_by_few_steps(spark, tmp_path):
+    """Lookups join a narrow projection; the other columns pass through the join on the row key alone."""
+    txn, _ = S.split_tables(spark, data_dir("sf0.001"), "train")
+    txn.withColumn("bystander", F.lit(1)).withColumn("_row", F.monotonically_increasing_id()).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    model = FeaturePipeline(FeatureConfig(forest_trees=3)).fit(rows.drop("_row"))
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "5000")
+    try:
+        plan = model.transform(rows, training_rows=True, row_key="_row")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert 1 <= sum("Project [" in line and "bystander#" in line for line in plan.splitlines()) <= 3
