@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from compare import data_dir
+from txnfeatures.functions.column_values import number_counts
 from txnfeatures.operators.profiling import column_stats, distinct_counts
 from txnfeatures.plans import encoding_jobs, feature_jobs
 
@@ -52,3 +53,9 @@ def test_distinct_values_are_counted_exactly_across_batches(spark):
         "if(id % 2 = 0, null, cast(id % 9000 as string)) as text", "cast(null as string) as nothing")
     found = {r.column_name: r.distinct_values for r in distinct_counts(rows).collect()}
     assert found == {"key": 30_000, "zero": 1, "few": 7, "text": 4_500, "nothing": 0}
+
+
+def test_values_without_any_weight_have_no_sum(spark):
+    rows = spark.createDataFrame([(1.0, 1), (1.0, None), (2.0, None), (None, 1)], "x double, y int")
+    found = {r.value: (r.cnt, r.pos) for r in number_counts(rows, [rows.x], rows.y).collect()}
+    assert found == {1.0: (2, 1.0), 2.0: (1, None)}
