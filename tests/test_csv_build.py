@@ -32,6 +32,20 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert S.read_csv(spark, str(tmp_path / "empty.csv"), df.schema).count() == 0
 
 
+def test_feature_files_are_compressed_and_keep_every_value(spark, data_root, tmp_path, monkeypatch):
+    folder, schemas = os.path.join(data_root, "sf0.001"), {}
+    for name in TABLES:
+        table = S.read_table(spark, folder, name)
+        S.write_csv(table, str(tmp_path / f"{name}.csv"), compression="gzip")
+        schemas[name] = table.schema
+        assert _rows(S.read_csv(spark, str(tmp_path / f"{name}.csv"), table.schema)) == _rows(table)
+    monkeypatch.setattr(csv_jobs, "run_dir", lambda *_: str(tmp_path / "built"))
+    csv_jobs.csv_feature_build(spark, str(tmp_path), schemas)
+    for split in ("train", "test"):
+        files = list((tmp_path / f"built/{split}_features.csv").glob("part-*"))
+        assert files and all(f.name.endswith(".csv.gz") for f in files)
+
+
 def test_csv_scan_keeps_line_breaks_and_padding(spark, tmp_path):
     (tmp_path / "x.csv").write_text('id,text\n1,"two\nlines"\n2," padded "\n3,"say ""hi"""\n')
     assert [tuple(r) for r in S.csv_scan(spark, str(tmp_path / "x.csv")).collect()] == [(1, "two\nlines"), (2, " padded "), (3, 'say "hi"')]

@@ -26,7 +26,7 @@ def csv_feature_build(spark: SparkSession, folder: str, schemas: dict[str, T.Str
     ``folder`` holds ``<table>.csv`` as ``sources.tables.write_csv`` writes it, and ``schemas``
     the columns of each table. An absent identity table leaves its columns out. Card
     percentiles cover a split's own rows. Categories are rare by their count in the merged
-    training rows; crosses keep the original text. Returns the added and grouped columns of
+    training rows; crosses keep the original text. The feature files are gzipped. Returns the added and grouped columns of
     the written files, one row per row.
     """
     out, merged = run_dir(spark, "csv_feature_build"), {}
@@ -40,7 +40,7 @@ def csv_feature_build(spark: SparkSession, folder: str, schemas: dict[str, T.Str
     for split, rows in merged.items():
         features = configured_features(calendar_features(rows, origin=config.calendar_origin), percentiles=config.amount_percentiles)
         path, features = f"{out}/{split}_features.csv", rare.transform(features)
-        S.write_csv(features, path)
+        S.write_csv(features, path, compression="gzip")
         built.append(S.read_csv(spark, path, features.schema).select(
             F.lit(split).alias("split"), C.ID, *CALENDAR, *percentiles, *CROSSES, *config.encoded_columns))
     return built[0].unionByName(built[1])
