@@ -396,3 +396,12 @@ def test_scans_of_per_card_jobs_stay_narrow(spark):
     for job in (feature_jobs.card_velocity, feature_jobs.amount_deviation, feature_jobs.amount_rank):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "V80" not in plan
+
+
+def test_cleaned_rows_are_read_by_column(spark):
+    rows = spark.createDataFrame([(1, " a ", float("nan")), (1, "a", None), (2, " ", 1.0), (3, "b", 2.0), (3, "c", 2.0)], "TransactionID long, M1 string, V1 double")
+    good, bad = Q.clean_transactions(rows)
+    assert sorted(map(tuple, good.collect())) == [(1, "a", None), (2, None, 1.0)]
+    assert sorted(map(tuple, bad.collect())) == [(3, "b", 2.0), (3, "c", 2.0)]
+    plan = good.select("TransactionID")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "V1" not in plan
