@@ -7,6 +7,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from txnfeatures import session
+from txnfeatures.operators import neighbor_information
 from txnfeatures.operators.neighbor_information import farthest_within, neighbor_mutual_information
 
 
@@ -52,6 +54,18 @@ def test_scores_match_a_comparison_of_all_rows(spark):
     assert [(r.mutual_info, r.mi_rank) for r in neighbor_mutual_information(df.limit(0), features=["noise"]).collect()] == [(0.0, 1)]
 
 
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    partitions, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(partitions)
+    stored = neighbor_information.stored
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    monkeypatch.setattr(neighbor_information, "stored", lambda df, name: seen.append(int(spark.conf.get(partitions))) or stored(df, name))
+    df = spark.range(300).selectExpr("cast(id % 2 as int) isFraud", "cast(id % 17 as double) amount")
+    neighbor_mutual_information(df).collect()
+    assert min(seen) == 30
+    assert spark.conf.get(partitions) == before
+
+
 def test_edges_hold_under_rounding():
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(size=500), -10.0 ** rng.uniform(-5, 12, 500), [0.0, -0.0, 1e308]])

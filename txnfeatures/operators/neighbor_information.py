@@ -22,7 +22,7 @@ from .. import config as C
 from ..functions import columns as X
 from ..functions import ranks as R
 from ..functions.shipping import ship
-from ..session import stored
+from ..session import small_tasks, stored
 
 ship(__name__)
 
@@ -95,19 +95,8 @@ def _neighbor_distance(counts: DataFrame, neighbors: int) -> DataFrame:
         .select(*keys, "value", "cnt", F.element_at("_distances", F.least(F.lit(neighbors), F.size("_distances"))).alias("distance")))
 
 
-def neighbor_mutual_information(df: DataFrame, label: str = C.LABEL, features: list[str] | None = None,
-                                neighbors: int = NEIGHBORS) -> DataFrame:
-    """(feature, mutual_info, mi_rank) in nats between each numeric feature and the label.
-
-    Null, NaN and infinite values count as 0. Rows whose label occurs only once have
-    no neighbour and are left out. Scores under a millionth become 0, also those of
-    an empty table. Scores that differ by a billionth or less share a rank.
-    """
-    features = X.numeric_columns(df, (label,)) if features is None else list(features)
-    finite = [F.coalesce(F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in features]
-    rows = df.select(F.col(label).alias("_label"), *finite).unpivot(["_label"], features, "feature", "value")
-    labels = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("same_label")).where("same_label > 1")
-    total = labels.agg(F.sum("same_label")).first()[0] or 0
+def _scores(rows: DataFrame, labels: DataFrame, total: int, neighbors: int) -> DataFrame:
+    """(feature, score) for (feature, _label, value) rows, ``total`` of them per feature with a label in ``labels``."""
     counts = rows.groupBy("feature", F.col("_label").alias("label"), "value").agg(F.count(F.lit(1)).alias("cnt")).join(labels, "label")
     measured = stored(
         _neighbor_distance(counts.drop("same_label"), neighbors)
@@ -124,10 +113,27 @@ def neighbor_mutual_information(df: DataFrame, label: str = C.LABEL, features: l
         .groupBy("feature", "series", "edge").agg(F.sum("cnt").alias("upto")), ["feature", "series"], "edge", ["upto"])
     within = asked.join(totals, ["feature", "series", "edge"]).groupBy("feature", "label", "value").agg(
         (F.sum(F.col("same") * F.col("upto")) - 1).alias("same"), (F.sum(F.col("any") * F.col("upto")) - 1).alias("any"))
-    scores = (
+    return (
         measured.join(within, ["feature", "label", "value"]).join(labels, "label").groupBy("feature")
         .agg((F.sum(F.col("cnt") * (digamma(F.col("same")) - digamma(F.col("same_label")) - digamma(F.col("any")))) / max(total, 1)
               + digamma(F.lit(float(max(total, 1))))).alias("score")))
+
+
+def neighbor_mutual_information(df: DataFrame, label: str = C.LABEL, features: list[str] | None = None,
+                                neighbors: int = NEIGHBORS) -> DataFrame:
+    """(feature, mutual_info, mi_rank) in nats between each numeric feature and the label.
+
+    Null, NaN and infinite values count as 0. Rows whose label occurs only once have
+    no neighbour and are left out. Scores under a millionth become 0, also those of
+    an empty table. Scores that differ by a billionth or less share a rank.
+    """
+    features = X.numeric_columns(df, (label,)) if features is None else list(features)
+    finite = [F.coalesce(F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in features]
+    rows = df.select(F.col(label).alias("_label"), *finite).unpivot(["_label"], features, "feature", "value")
+    labels = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("same_label")).where("same_label > 1")
+    total = labels.agg(F.sum("same_label")).first()[0] or 0
+    with small_tasks(df.sparkSession, total):
+        scores = stored(_scores(rows, labels, total, neighbors), "neighbor-scores")
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     info = F.when(F.col("score") >= LEAST, F.col("score")).otherwise(F.lit(0.0))
     larger = F.expr("count(1) over (order by mutual_info desc range between unbounded preceding and 1e-9D preceding)")  # one row per feature
