@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from txnfeatures import session
 from txnfeatures.functions.selection import column_quantiles, values_at
 from txnfeatures.operators.drift import column_drift
 from txnfeatures.operators.fitted_cleaning import FittedCleaner
@@ -154,6 +155,21 @@ def test_training_values_use_only_the_past(spark, data_root):
     assert sorted(map(repr, found)) == sorted(map(repr, want))
 
 
+def test_past_only_training_set_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    partitions, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(partitions)
+    stored, history = history_jobs.stored, history_jobs.card_history
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    monkeypatch.setattr(history_jobs, "stored", lambda df, name: seen.append(int(spark.conf.get(partitions))) or stored(df, name))
+    monkeypatch.setattr(history_jobs, "card_history", lambda *a: seen.append(int(spark.conf.get(partitions))) or history(*a))
+    texts = [f"'a' {c}" for c in ("ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain", "M1", "M2", "M3")]
+    rows = spark.range(200).selectExpr("id TransactionID", "cast(id % 2 as int) isFraud", "id * 60 TransactionDT", "cast(id % 5 as int) card1", "1.5D TransactionAmt", *texts)
+    rows.write.parquet(str(tmp_path / "train_transaction.parquet"))
+    assert history_jobs.past_only_training_set(spark, str(tmp_path)).count() == 200
+    assert seen == [20, 20]
+    assert spark.conf.get(partitions) == before
+
+
 def test_card_drift_matches_pandas(spark, data_root):
     folder = os.path.join(data_root, "odd")
     sides = []

@@ -10,7 +10,7 @@ from ..operators import cleaning as Q
 from ..operators import drift as D
 from ..operators.fitted_cleaning import FittedCleaner
 from ..operators.history import card_history, past_fraud_rates
-from ..session import run_dir, stored
+from ..session import run_dir, small_tasks, stored
 from ..sources import csv_batch
 from ..sources import tables as S
 
@@ -62,7 +62,8 @@ def past_only_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows whose category rates and card history use only earlier payments; the table is written."""
     columns = [*C.ENCODED_COLUMNS, "card_family"]
     train = S.read_table(spark, folder, S.TRAIN_TRANSACTION).select(C.ID, C.LABEL, C.TIME, C.CARD, C.AMOUNT, *C.ENCODED_COLUMNS)
-    rated = stored(past_fraud_rates(train.withColumn("card_family", F.floor(F.col(C.CARD) / 1000)), columns), "past-rates")
     path = f"{run_dir(spark, 'past_only_training_set')}/rows"
-    card_history(rated, rated).select(C.ID, C.LABEL, *[f"{c}_past_fraud_rate" for c in columns], *VELOCITIES, *HISTORY).write.parquet(path)
+    with small_tasks(spark, train.count()):
+        rated = stored(past_fraud_rates(train.withColumn("card_family", F.floor(F.col(C.CARD) / 1000)), columns), "past-rates")
+        card_history(rated, rated).select(C.ID, C.LABEL, *[f"{c}_past_fraud_rate" for c in columns], *VELOCITIES, *HISTORY).write.parquet(path)
     return spark.read.parquet(path)
