@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from txnfeatures.llm.chat_formatting import rotated_dialogues
 from txnfeatures.llm.chunk_fingerprints import edit_resistance, text_fingerprints
 from txnfeatures.llm.components import connected_components
-from txnfeatures.llm.decontamination import benchmark_overlaps, without_benchmark
+from txnfeatures.llm.decontamination import _contains, benchmark_overlaps, seed_filter, without_benchmark
 from txnfeatures.llm.hilbert_sharding import balanced_runs, copies_together, equal_runs, hilbert_index, sharded_documents, with_curve
 from txnfeatures.llm.license_scan import SENTENCES, license_matches, scan
 from txnfeatures.llm.line_dedup import without_repeated_lines
@@ -105,6 +106,14 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert benchmark_overlaps(_docs(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_few_positions_pass_the_seed_filter_by_chance(spark):
+    seeds = np.random.default_rng(2).integers(0, 1 << 64, 208_000, dtype=np.uint64)
+    known, others = seeds[:8000], seeds[8000:]
+    passes = seed_filter(spark.createDataFrame([(int(s),) for s in known.view(np.int64)], "seed long"))
+    assert len(_contains(passes, known)) == len(known)
+    assert len(_contains(passes, others)) < len(others) / 2000
+
+
 def test_benchmark_passages_with_spread_replacements(spark):
     rng = random.Random(17)
     items = [_words(rng, 44) for _ in range(100)]

@@ -33,6 +33,7 @@ ship(__name__)
 #: Places of the compared words. They cover runs, and replacements of every second to fifth word.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7), (0, 2, 4, 6, 8, 10))
 DENSITY = 0.5  # share of agreeing words that a stretch needs; every second word may be replaced
+SEED_BITS = 128  # a passing seed takes the words around it along, so few may pass by chance
 MOST_BITS = 1 << 28
 
 ITEM_SCHEMA = "item_id string, words binary, seeds array<long>, places array<int>"
@@ -61,12 +62,12 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Bits of all seeds (two each): 16 bits a seed, at most ``MOST_BITS``, whatever the benchmark's size.
+    """Bits of all seeds (two each): ``SEED_BITS`` a seed, at most ``MOST_BITS``, whatever the benchmark's size.
 
     Beyond that size the filter lets more through; the join that follows is exact.
     """
     bits = 1 << 16
-    wanted = min(MOST_BITS, 16 * seeds.count())
+    wanted = min(MOST_BITS, SEED_BITS * seeds.count())
     while bits < wanted:
         bits *= 2
     both = seeds.select(F.explode(F.array(F.col("seed"), F.shiftright("seed", 32))).alias("seed"))
