@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from txnfeatures.config import FeatureConfig
 from txnfeatures.operators.joins import identity_join
-from txnfeatures.plans.pipeline import FeaturePipeline
+from txnfeatures.plans.pipeline import FeaturePipeline, entity_features
 from txnfeatures.sources import tables as S
 
 FAMILIES = ["TransactionDT_hour", "is_weekend", "hour_sin", "velocity_1h", "velocity_168h", "time_since_last_txn",
@@ -65,3 +66,22 @@ def test_columns_without_a_part_in_features_are_copied_by_few_steps(spark, tmp_p
     finally:
         spark.conf.set("spark.sql.debug.maxToStringFields", shown)
     assert 1 <= sum("Project [" in line and "bystander#" in line for line in plan.splitlines()) <= 3
+    assert "Join" not in below(plan, "ArrowEvalPython")  # rows are scored where they are read, not where a join gathers them
+
+
+def below(plan: str, step: str) -> str:
+    """The part of a printed plan that feeds the first ``step``."""
+    lines = plan.splitlines()
+    first = next(i for i, line in enumerate(lines) if step in line)
+    depths = [re.search("[A-Za-z]", line).start() if re.search("[A-Za-z]", line) else 0 for line in lines]
+    last = next((i for i in range(first + 1, len(lines)) if depths[i] <= depths[first]), len(lines))
+    return "\n".join(lines[first:last])
+
+
+def test_a_heavy_card_has_the_same_features_when_its_rows_are_spread(spark):
+    rows = spark.range(600).selectExpr(
+        "id as TransactionID", "if(id % 7 = 0, null, if(id % 3 = 0, id % 50, 99)) as card1", "id * 977 as TransactionDT", "cast(id % 13 as double) as TransactionAmt")
+    plain, spread = (entity_features(rows, FeatureConfig(), heavy=heavy) for heavy in ([], [99]))
+    assert "explode" in spread._jdf.queryExecution().executedPlan().toString()
+    key = "TransactionID"
+    assert spread.toPandas().sort_values(key, ignore_index=True).round(9).equals(plain.toPandas().sort_values(key, ignore_index=True).round(9))
