@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from compare import data_dir
 from txnfeatures.functions.column_values import number_counts
+from txnfeatures.operators.cleaning import unique_rows
 from txnfeatures.operators.profiling import column_stats, distinct_counts
 from txnfeatures.plans import encoding_jobs, feature_jobs
 
@@ -59,3 +60,10 @@ def test_values_without_any_weight_have_no_sum(spark):
     rows = spark.createDataFrame([(1.0, 1), (1.0, None), (2.0, None), (None, 1)], "x double, y int")
     found = {r.value: (r.cnt, r.pos) for r in number_counts(rows, [rows.x], rows.y).collect()}
     assert found == {1.0: (2, 1.0), 2.0: (1, None)}
+
+
+def test_cleaning_shuffles_whole_rows_once(spark):
+    rows = spark.range(40).selectExpr("id % 20 as TransactionID", "id % 20 + cast(id = 3 as int) as amount", "' a ' as text")
+    plan = plan_of(unique_rows(rows))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(r.TransactionID for r in unique_rows(rows).collect()) == [i for i in range(20) if i != 3]
